@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.config import run_folder
+from roomledger.operators.constraints import orphans
 from roomledger.operators.latest import upsert_latest
 from roomledger.operators.ranking import with_position
 from roomledger.operators.relations import child_aggregates, childless, join_children, nest
@@ -96,12 +97,6 @@ def join_childless(spark: SparkSession, base: str) -> DataFrame:
     return childless(rooms, students, "id", "room").select(F.col("id").alias("room_id"), "name")
 
 
-def orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
-    """Children whose non-null foreign key matches no parent key."""
-    keys = parent.select(F.col(pk).alias("_pk"))
-    return child.filter(F.col(fk).isNotNull()).join(keys, F.col(fk) == keys["_pk"], "left_anti")
-
-
 def check_foreign_key(spark: SparkSession, base: str) -> DataFrame:
     """Current students whose room is not a current room; a NULL room is never an orphan."""
     rooms, students = load_current(spark, base)
