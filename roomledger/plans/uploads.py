@@ -16,6 +16,7 @@ from roomledger.operators.constraints import (
     key_violations,
     length_violations,
 )
+from roomledger.operators.events import utc_day
 from roomledger.operators.relations import collect_ordered
 from roomledger.sources.tables import read_table
 
@@ -60,7 +61,7 @@ def project_alias(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _age_days(df: DataFrame) -> DataFrame:
-    loaded = F.to_date(F.col("loaded_at"))
+    loaded = utc_day("loaded_at")
     return df.withColumn("days", F.datediff(loaded, parse_birthday(F.col("birthday"))))
 
 
