@@ -69,6 +69,8 @@ def ingest_files(spark: SparkSession, files: DataFrame, root: str, run_id: str)
     """
     ledger = read_ledger(spark, root)
     if ledger is not None:
+        # A run started again after a stop ignores what it wrote itself the first time.
+        ledger = ledger.filter(F.col("run").cast("string") != F.lit(run_id))
         files = files.join(ledger.select("file_name"), "file_name", "left_anti")
         already = ledger.filter(F.col("loaded"))
     else:
@@ -180,6 +182,38 @@ def reconcile_batches(ledger: DataFrame, rooms: DataFrame, students: DataFrame)
     )
 
 
+def ingest_stream(stream: DataFrame, root: str) -> None:
+    """Ingest every upload file available now from ``stream``, then stop; rerun to continue.
+
+    ``stream`` is a streaming DataFrame of upload files in ``arrived_at``
+    order. Each micro-batch is one ingest run whose id is the batch id, so a
+    batch replayed after a failure rewrites its own output, and files judged
+    in earlier batches are skipped. ``<root>/_checkpoint`` holds the progress.
+    """
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        ingest_files(batch.sparkSession, batch, root, f"b{batch_id}")
+
+    query = (
+        stream.writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+UPLOAD_FILES_SCHEMA = "file_name string, batch_id bigint, kind string, arrived_at timestamp, body string"
+
+
+def read_upload_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of upload-file rows from Parquet files under ``landing`` in arrival order."""
+    reader = spark.readStream.schema(UPLOAD_FILES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
+
+
 def upload_batch_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Per upload batch: do the loaded students only point at rooms of the loaded rooms file?"""
     checkpoint_root(spark)
