@@ -76,10 +76,19 @@ def upsert_latest(
     merged = updates
     if current is not None:
         merged = spark.read.parquet(current).unionByName(updates)
-    result = latest_per_key(merged, key, seq)
+    return write_next_version(spark, latest_per_key(merged, key, seq), path)
+
+
+def write_next_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version folder ``v=<n>`` of the table at ``path``; returns it.
+
+    Readers switch to the new version only once its ``_SUCCESS`` marker exists,
+    so a job killed mid-write leaves the previous version current.
+    """
+    current = _latest_version(spark, path)
     next_version = 0 if current is None else int(current.rsplit("=", 1)[1]) + 1
     target = f"{path}/v={next_version}"
-    result.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

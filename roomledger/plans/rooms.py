@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomledger.config import run_folder
 from roomledger.operators.constraints import orphans
+from roomledger.operators.history import SPAN_COLUMNS, merge_history
 from roomledger.operators.latest import upsert_latest
 from roomledger.operators.ranking import with_position
 from roomledger.operators.relations import child_aggregates, childless, join_children, nest
@@ -117,3 +118,14 @@ def students_upsert(spark: SparkSession, base: str) -> DataFrame:
         "id", "birthday", "name", "room", "sex", "upload_seq"
     )
     return upsert_latest(spark, updates, target, "id", "upload_seq")
+
+
+def students_room_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each student's room over the upload sequence, one validity span per assignment.
+
+    The uploads are merged into a stored history table; merging them again
+    leaves it unchanged.
+    """
+    target = run_folder(spark, "students_room_history")
+    records = read_table(spark, base, "student_uploads").select("id", "room", "upload_seq")
+    return merge_history(spark, target, records).select(*SPAN_COLUMNS)
