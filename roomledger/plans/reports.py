@@ -101,15 +101,18 @@ def widest_age_gap(rooms: DataFrame, students: DataFrame, k: int = TOP) -> DataF
 def mixed_sex_rooms(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """``(room_id, name)``: rooms whose students include two distinct non-null sexes.
 
-    Two distinct values exist exactly when min and max differ, which needs no
-    distinct aggregation and so only one shuffle.
+    ``sex`` is already normalised to M or F, so a room is mixed exactly when
+    the flag ``sex = 'M'`` has both values, i.e. its min and max differ. That
+    needs no distinct aggregation (one shuffle instead of two) and, being a
+    fixed-width boolean, stays in the hash aggregate rather than a sort.
     """
+    is_m = F.col("sex") == F.lit("M")
     both = child_aggregates(
         rooms,
         students.filter(F.col("sex").isNotNull()),
         "id",
         "room",
-        (F.min("sex") != F.max("sex")).alias("_mixed"),
+        (F.min(is_m) != F.max(is_m)).alias("_mixed"),
     )
     return both.filter(F.col("_mixed")).select(F.col("id").alias("room_id"), "name")
 
