@@ -60,9 +60,9 @@ def on_delete_set_null(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "on_delete_set_null")
     _write(kept, f"{out}/rooms")
     stored = _write(nulled, f"{out}/students")
-    n_removed = removed.agg(F.count(F.lit(1)).alias("deleted_rooms"))
-    return stored.crossJoin(F.broadcast(n_removed)).select(
-        F.col("id").alias("student_id"), "room", "deleted_rooms"
+    n_removed = removed.count()
+    return stored.select(
+        F.col("id").alias("student_id"), "room", F.lit(n_removed).cast("bigint").alias("deleted_rooms")
     )
 
 
