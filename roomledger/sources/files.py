@@ -87,12 +87,43 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None
     return reader.json(path)
 
 
-def write_xml(df: DataFrame, path: str, escaped: bool = True) -> None:
-    """Write every row as line-based XML text, records separated by newlines, overwriting."""
+def write_xml(
+    df: DataFrame,
+    path: str,
+    escaped: bool = True,
+    layout: str = "fragment",
+    root_tag: str = "rows",
+    row_tag: str = "row",
+) -> None:
+    """Write every row as XML, overwriting ``path``.
+
+    ``layout="fragment"`` writes the line-based text, records separated by
+    newlines, with no root element. ``layout="document"`` writes well-formed
+    XML files, each a ``root_tag`` element holding one ``row_tag`` element per
+    row, with Spark's XML writer.
+    """
+    if layout == "document":
+        (
+            df.write.mode("overwrite")
+            .format("xml")
+            .option("rootTag", root_tag)
+            .option("rowTag", row_tag)
+            .save(path)
+        )
+        return
+    if layout != "fragment":
+        raise ValueError(f"unknown XML layout {layout!r}; expected 'fragment' or 'document'")
     text = df.select(render_record(df.schema, escaped).alias("value"))
     text.write.mode("overwrite").option("maxRecordsPerFile", XML_RECORDS_PER_FILE).text(path)
 
 
+def read_xml_document(
+    spark: SparkSession, path: str, schema: T.StructType, row_tag: str = "row"
+) -> DataFrame:
+    """Rows of XML documents written with ``layout="document"``."""
+    return spark.read.format("xml").option("rowTag", row_tag).schema(schema).load(path)
+
+
 def read_xml_text(spark: SparkSession, path: str, first_field: str) -> DataFrame:
     """One ``xml`` row per record of the XML text files under ``path``."""
     files = spark.read.text(path, wholetext=True)

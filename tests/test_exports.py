@@ -124,3 +124,18 @@ def test_merge_students_in_upload_order(spark, scratch):
     for r in rows:
         for s in json.loads(r["students"]):
             assert s["room"] == r["room_id"]
+
+
+def test_xml_document_layout_round_trip(spark, scratch):
+    import xml.etree.ElementTree as ET
+
+    from roomledger.sources.files import read_xml_document
+
+    df = rooms(spark).repartition(2)
+    write_xml(df, f"{scratch}/doc", layout="document", root_tag="rooms", row_tag="room")
+    for p in glob.glob(f"{scratch}/doc/part-*"):
+        if os.path.getsize(p):
+            assert ET.parse(p).getroot().tag == "rooms"
+    back = read_xml_document(spark, f"{scratch}/doc", df.schema, "room")
+    norm = lambda rows: sorted((r["id"], r["name"], [tuple(s) for s in (r["students"] or [])]) for r in rows)
+    assert norm(back.collect()) == norm(df.collect())
