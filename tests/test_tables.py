@@ -109,3 +109,27 @@ def test_jdbc_ranges_read_every_row_once(spark):
 
     narrow = read_jdbc_ranges(spark, url, "rooms_t", "id", 5, bounds=(10, 12))
     assert sorted(map(tuple, narrow.collect()), key=repr) == want
+
+
+def test_bucketed_reports_match_and_skip_the_shuffle(spark, scratch):
+    from roomledger.plans import reports as r
+
+    base = data_dir("sf0.01")
+    got = sorted(map(tuple, tables.rooms_bucketed_reports(spark, base, buckets=8).collect()), key=repr)
+    rooms, students = r.load_current(spark, base)
+    typed = r.typed_students(students)
+    want = None
+    for name, rows in tables.report_rows(rooms.select("id", "name"), typed).items():
+        part = tables.tagged(name, rows)
+        want = part if want is None else want.unionByName(part)
+    assert got == sorted(map(tuple, want.collect()), key=repr)
+
+    stored_r, stored_s = spark.table("clustered_rooms"), spark.table("clustered_students")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (r.room_counts(stored_r, stored_s), r.mixed_sex_rooms(stored_r, stored_s)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange" not in plan, plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
