@@ -160,3 +160,48 @@ def records_of_kind(records: DataFrame, kind: str) -> DataFrame:
             ]
         ],
     )
+
+
+def _list_files(spark, path: str, pattern: str) -> list[tuple[str, int, int]]:
+    """``(path, length, modification ms)`` of the files under ``path`` matching ``pattern``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    glob = jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    found, it = [], fs.listFiles(root, True)
+    while it.hasNext():
+        status = it.next()
+        p = status.getPath()
+        if glob.accept(p):
+            found.append((str(fs.makeQualified(p).toString()), status.getLen(), status.getModificationTime()))
+    return found
+
+
+def read_upload_folder(spark, path: str, kind: str, pattern: str = "*.json") -> DataFrame:
+    """Raw upload files in a folder as rows ``(file_name, batch_id, kind, arrived_at, body)``.
+
+    Bodies are read in parallel by the ``binaryFile`` source and decoded as
+    UTF-8. That source skips empty files, so the folder listing supplies
+    them with an empty body; they are then judged like any other file.
+    ``batch_id`` is NULL and ``arrived_at`` is the file's modification time.
+    """
+    if kind not in ("rooms", "students"):
+        raise ValueError(f"unknown upload kind {kind!r}")
+    bodies = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select(F.col("path").alias("_p"), F.decode("content", "UTF-8").alias("body"))
+    )
+    listed = spark.createDataFrame(
+        _list_files(spark, path, pattern), "file_name string, length bigint, mtime bigint"
+    )
+    joined = listed.join(bodies, F.regexp_replace("file_name", "^file:/+", "/") == F.regexp_replace("_p", "^file:/+", "/"), "left")
+    return joined.select(
+        "file_name",
+        F.lit(None).cast("bigint").alias("batch_id"),
+        F.lit(kind).alias("kind"),
+        F.timestamp_millis("mtime").alias("arrived_at"),
+        F.coalesce(F.col("body"), F.lit("")).alias("body"),
+    )

@@ -88,3 +88,15 @@ def test_ingest_loads_each_body_once_and_survives_rerun(spark, scratch):
     assert landed == [("r1.json", 0, 1), ("r1.json", 1, 2), ("r3.json", 0, 3)]
     quarantined = spark.read.parquet(f"{scratch}/quarantine").select("file_name").collect()
     assert [r[0] for r in quarantined] == ["bad.json"]
+
+
+def test_folder_reader_keeps_empty_files(spark, scratch):
+    from roomledger.plans.ingest import judge_files
+    from roomledger.sources.json_uploads import read_upload_folder
+
+    for name, body in [("a.json", BODIES["ok"]), ("b.json", ""), ("c.json", BODIES["bom"]), ("d.txt", "x")]:
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as f:
+            f.write(body)
+    files = read_upload_folder(spark, scratch, "rooms")
+    got = {r["file_name"].rsplit("/", 1)[1]: r["reason"] for r in judge_files(files).collect()}
+    assert got == {"a.json": None, "b.json": "empty", "c.json": "not_json"}
