@@ -8,19 +8,19 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder named by ``spark.checkpoint.dir``.
+    """Shared folder for stored tables, lineage cuts and streaming progress.
 
-    Jobs that store tables, cut lineage or keep streaming progress put their
-    files below it, so they survive the loss of an executor. The folder must be
-    set by whoever builds the session; on a cluster it is a shared file system.
+    It is the folder named by ``spark.checkpoint.dir``, which on a cluster is
+    a shared file system, so what jobs write there survives the loss of an
+    executor. When the session names none, a folder below the session's table
+    warehouse (``spark.sql.warehouse.dir``, itself shared storage on a
+    cluster) is used and registered as the checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that store tables need a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_roomledger_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.dates import parse_birthday
-from roomledger.functions.values import char_length_rtrim, in_int_range, normalize_sex
+from roomledger.functions.values import char_length_rtrim, in_int_range, normalize_sex, to_int
 
 # Declared column lengths: rooms.name VARCHAR(10), students.name VARCHAR(30).
 ROOM_NAME_LENGTH = 10
@@ -81,17 +81,22 @@ def violations(flagged: DataFrame, table: str) -> DataFrame:
 
 
 def stored_rooms(flagged: DataFrame) -> DataFrame:
-    """Valid rooms in their stored form ``(id INT, name)``."""
-    return flagged.filter(F.size("_bad") == 0).select(F.col("id").cast("int").alias("id"), "name")
+    """Valid rooms in their stored form ``(id INT, name)``.
+
+    The INT conversion is guarded by its range test even though only valid
+    rows reach it: the optimizer may evaluate derived predicates on the
+    converted key before the validity filter.
+    """
+    return flagged.filter(F.size("_bad") == 0).select(to_int(F.col("id")).alias("id"), "name")
 
 
 def stored_students(flagged: DataFrame) -> DataFrame:
     """Valid students in their stored form: ids INT, birthday DATE, sex M or F."""
     return flagged.filter(F.size("_bad") == 0).select(
-        F.col("id").cast("int").alias("id"),
+        to_int(F.col("id")).alias("id"),
         parse_birthday(F.col("birthday")).alias("birthday"),
         "name",
-        F.col("room").cast("int").alias("room"),
+        to_int(F.col("room")).alias("room"),
         normalize_sex(F.col("sex")).alias("sex"),
     )
 
