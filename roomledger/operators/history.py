@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomledger.operators.events import utc_day
 from roomledger.operators.latest import read_stored, write_next_version
 
 SPAN_COLUMNS = ["id", "room", "valid_from", "valid_to", "is_current"]
@@ -77,3 +78,60 @@ def merge_history(spark: SparkSession, path: str, records: DataFrame) -> DataFra
     """Merge ``records`` into the history stored at ``path`` as a new version; returns it."""
     merged = merge_spans(read_stored(spark, path), records)
     return write_next_version(spark, merged, path)
+
+
+def daily_counts(
+    records: DataFrame,
+    key: str = "id",
+    value: str = "room",
+    seq: str = "upload_seq",
+    ts: str = "loaded_at",
+) -> DataFrame:
+    """``(value, day, students)``: keys holding each value at the end of each UTC day.
+
+    A key holds, at the end of a day, the value of its record with the
+    greatest ``seq`` among those loaded (``ts``) by then; before its first
+    record it holds nothing, and a NULL value counts for no room. Rows run
+    from the first day a value is held to the last day of the records, for
+    days on which at least one key holds it.
+
+    Records are first reduced to the last one per key and day (a partial
+    aggregate, so a key re-sent all day costs one row per map task), then
+    each key's days become change events (+1 to the new value, -1 to the old
+    one), summed per value and day. Windows therefore see at most one row
+    per key and day, or per value and day, however busy a key is.
+    """
+    day = utc_day(ts)
+    # max and max_by keep fixed-width buffers, so the aggregate stays hash-based.
+    per_day = records.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k"), day.alias("day")).agg(
+        F.max(seq).alias("_s"), F.max_by(value, seq).alias("_v")
+    )
+    by_key = Window.partitionBy("_k").orderBy("day")
+    so_far = by_key.rowsBetween(Window.unboundedPreceding, 0)
+    held = per_day.withColumn(
+        "_state", F.struct(F.max_by("_v", "_s").over(so_far).alias("v"))
+    ).withColumn("_prev", F.lag("_state").over(by_key))
+    moved = held.filter(
+        F.col("_prev").isNull() | ~F.col("_state.v").eqNullSafe(F.col("_prev.v"))
+    )
+    steps = moved.select(
+        "day",
+        F.inline(
+            F.array(
+                F.struct(F.col("_state.v").alias(value), F.lit(1).alias("d")),
+                F.struct(F.col("_prev.v").alias(value), F.lit(-1).alias("d")),
+            )
+        ),
+    ).filter(F.col(value).isNotNull())
+    deltas = steps.groupBy(value, "day").agg(F.sum("d").alias("_d"))
+    last_day = records.agg(F.max(day)).first()[0]
+    by_room = Window.partitionBy(value).orderBy("day")
+    runs = deltas.withColumn(
+        "students", F.sum("_d").over(by_room.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_until", F.date_sub(F.lead("day").over(by_room), 1))
+    filled = runs.filter(F.col("students") > 0).select(
+        value,
+        F.explode(F.sequence(F.col("day"), F.coalesce(F.col("_until"), F.lit(last_day)))).alias("day"),
+        F.col("students").cast("bigint").alias("students"),
+    )
+    return filled

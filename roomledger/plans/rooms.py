@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomledger.config import run_folder
 from roomledger.operators.constraints import orphans
-from roomledger.operators.history import SPAN_COLUMNS, merge_history
+from roomledger.operators.history import SPAN_COLUMNS, daily_counts, merge_history
 from roomledger.operators.latest import upsert_latest
 from roomledger.operators.ranking import with_position
 from roomledger.operators.relations import child_aggregates, childless, join_children, nest
@@ -129,3 +129,14 @@ def students_room_history(spark: SparkSession, base: str) -> DataFrame:
     target = run_folder(spark, "students_room_history")
     records = read_table(spark, base, "student_uploads").select("id", "room", "upload_seq")
     return merge_history(spark, target, records).select(*SPAN_COLUMNS)
+
+
+def room_occupancy_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Students assigned to each room at the end of each UTC day, by the dated upload history.
+
+    A student's room on a day is the one in their latest upload loaded by the
+    end of that day; rooms appear from the first day they hold a student to
+    the last upload day, on days they hold at least one.
+    """
+    records = read_table(spark, base, "student_uploads").select("id", "room", "upload_seq", "loaded_at")
+    return daily_counts(records)
