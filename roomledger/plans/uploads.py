@@ -17,7 +17,9 @@ from roomledger.operators.constraints import (
     length_violations,
 )
 from roomledger.operators.events import utc_day
+from roomledger.operators.ranking import with_position
 from roomledger.operators.relations import collect_ordered
+from roomledger.operators.rules import room_flags, student_flags
 from roomledger.sources.tables import read_table
 
 ROOM_NAME_LIMIT = 10
@@ -146,3 +148,62 @@ def sql_select(spark: SparkSession, base: str) -> DataFrame:
     """Rows and distinct ids per upload file of the rooms, through Spark SQL."""
     tables = {"room_uploads": read_table(spark, base, "room_uploads")}
     return run_sql(spark, tables, FILE_SUMMARY_SQL)
+
+
+# Row rules counted per upload file, in report order.
+FILE_RULES = ["range", "length", "date", "enum", "foreign_key"]
+
+
+def file_rule_counts(flagged: DataFrame, table: str) -> DataFrame:
+    """Per ``file_name`` of ``flagged`` rows (with ``_bad``): records, bad records and counts per rule.
+
+    ``null_id`` counts records without an id and ``duplicate_id`` records
+    whose id occurs more than once in the file. Repeated ids are found by a
+    partial aggregate on ``(file_name, id)`` and joined back as a short list
+    of keys, so a file that repeats one id many times costs no large group.
+    """
+    keyed = flagged.filter(F.col("id").isNotNull())
+    repeated = (
+        keyed.groupBy("file_name", "id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select("file_name", "id", F.lit(True).alias("_dup"))
+    )
+    marked = flagged.join(repeated, ["file_name", "id"], "left")
+    null_id = F.col("id").isNull()
+    dup = F.coalesce(F.col("_dup"), F.lit(False))
+    bad = null_id | dup | (F.size("_bad") > 0)
+
+    def tally(cond: F.Column) -> F.Column:
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    def breaks(rule: str) -> F.Column:
+        return F.exists("_bad", lambda x: x["rule"] == rule)
+
+    rules = [tally(breaks(r)).alias(r) for r in FILE_RULES]
+    return marked.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        tally(bad).alias("bad_records"),
+        tally(null_id).alias("null_id"),
+        tally(dup).alias("duplicate_id"),
+        *rules,
+    ).select(F.lit(table).alias("table"), "*")
+
+
+def upload_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per upload file: how many records break each table rule, with the worst files ranked first.
+
+    Records are checked with the stored tables' rules (INT range, name length,
+    birthday date, sex enum). A student's room must be the id of a room
+    upload that passes its own rules. ``rank`` orders files by bad records,
+    then by table and file name.
+    """
+    rooms = room_flags(read_table(spark, base, "room_uploads"))
+    valid_room_ids = rooms.filter((F.size("_bad") == 0) & F.col("id").isNotNull()).select("id").distinct()
+    students = student_flags(read_table(spark, base, "student_uploads"), valid_room_ids)
+    summary = file_rule_counts(rooms, "rooms").unionByName(file_rule_counts(students, "students"))
+    order = [F.col("bad_records").desc(), F.col("table").asc(), F.col("file_name").asc()]
+    return with_position(summary, order, "rank").select(
+        F.col("rank").cast("bigint"), "table", "file_name", "records", "bad_records", "null_id",
+        "duplicate_id", *FILE_RULES,
+    )

@@ -100,3 +100,105 @@ def test_folder_reader_keeps_empty_files(spark, scratch):
     files = read_upload_folder(spark, scratch, "rooms")
     got = {r["file_name"].rsplit("/", 1)[1]: r["reason"] for r in judge_files(files).collect()}
     assert got == {"a.json": None, "b.json": "empty", "c.json": "not_json"}
+
+
+def quarantine_by_replay(rooms, students):
+    """Per (table, file): records, bad records, null ids, repeated ids and per-rule counts."""
+    import datetime as dt
+    import re
+
+    def fits(i):
+        return i is None or -(2**31) <= i <= 2**31 - 1
+
+    def too_long(name, n):
+        return name is not None and len(name.rstrip(" ")) > n
+
+    def bad_date(b):
+        if b is None:
+            return False
+        t = b.strip()
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?", t):
+            return True
+        try:
+            dt.date.fromisoformat(t[:10])
+            return False
+        except ValueError:
+            return True
+
+    def bad_sex(s):
+        return s is not None and s.strip().upper() not in ("M", "F")
+
+    good_rooms = {i for f, i, name in rooms if i is not None and fits(i) and not too_long(name, 10)}
+    out = []
+    for table, recs in (("rooms", rooms), ("students", students)):
+        files = sorted({r[0] for r in recs})
+        for f in files:
+            mine = [r for r in recs if r[0] == f]
+            ids = [r[1] for r in mine]
+            counts = {"range": 0, "length": 0, "date": 0, "enum": 0, "foreign_key": 0}
+            bad = nulls = dups = 0
+            for r in mine:
+                i = r[1]
+                broken = set()
+                if not fits(i):
+                    broken.add("range")
+                if table == "rooms":
+                    if too_long(r[2], 10):
+                        broken.add("length")
+                else:
+                    _, _, name, birthday, sex, room = r
+                    if too_long(name, 30):
+                        broken.add("length")
+                    if bad_date(birthday):
+                        broken.add("date")
+                    if bad_sex(sex):
+                        broken.add("enum")
+                    if room is not None and room not in good_rooms:
+                        broken.add("foreign_key")
+                for b in broken:
+                    counts[b] += 1
+                is_dup = i is not None and ids.count(i) > 1
+                nulls += i is None
+                dups += is_dup
+                bad += bool(broken) or i is None or is_dup
+            out.append((table, f, len(mine), bad, nulls, dups, *counts.values()))
+    ordered = sorted(out, key=lambda r: (-r[3], r[0], r[1]))
+    return [(n + 1, *r) for n, r in enumerate(ordered)]
+
+
+def test_quarantine_summary_equals_a_record_by_record_replay(spark, scratch):
+    from roomledger.plans.uploads import upload_quarantine_summary
+
+    # Made-up uploads: a name too long only before trailing blanks are dropped,
+    # an id beyond INT, a repeated id, NULL ids, an impossible date, a lower-case
+    # sex, and rooms that break a rule or were never sent.
+    rooms = [
+        ("r1.json", 1, "A"),
+        ("r1.json", 2, "Long name!!"),
+        ("r1.json", 3, "Exactly10 "),
+        ("r2.json", 2**31, "Huge"),
+        ("r2.json", None, "Nil"),
+        ("r2.json", 4, "D"),
+        ("r2.json", 4, "D again"),
+    ]
+    students = [
+        ("s1.json", 10, "Ann", "2001-01-01", "F", 1),
+        ("s1.json", 11, "Bob", "2004-02-30", "m", 2),
+        ("s1.json", 11, "Bob", "2001-01-01T10:00", "M", 3),
+        ("s1.json", None, "Nobody", None, None, None),
+        ("s2.json", 12, "C" * 31, "soon", "X", 9),
+        ("s2.json", 13, "Dee   ", " 2000-12-31 ", " f ", 4),
+        ("s2.json", 2**33, "Eve", None, "F", 2**31),
+    ]
+    base = f"{scratch}/tables"
+    spark.createDataFrame(
+        [(n, *r, 0, None) for n, r in enumerate(rooms)],
+        "upload_seq bigint, file_name string, id bigint, name string, file_pos bigint, loaded_at timestamp",
+    ).write.parquet(f"{base}/room_uploads.parquet")
+    spark.createDataFrame(
+        [(n, f, i, name, b, s, room, 0, None) for n, (f, i, name, b, s, room) in enumerate(students)],
+        "upload_seq bigint, file_name string, id bigint, name string, birthday string, sex string, "
+        "room bigint, file_pos bigint, loaded_at timestamp",
+    ).write.parquet(f"{base}/student_uploads.parquet")
+    got = sorted(tuple(r) for r in upload_quarantine_summary(spark, base).collect())
+    assert got == quarantine_by_replay(rooms, students)
