@@ -55,19 +55,21 @@ def _shrink(batches: Iterator[pd.DataFrame], most: int = 500_000) -> Iterator[pd
     yield sets.stars()
 
 
-def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
+def _towards_smallest(edges: DataFrame, larger_only: bool, path: str) -> DataFrame:
     """Reconnect each node's neighbours to the smallest node next to it.
 
     With ``larger_only`` the neighbours above the node move, else the node and
-    those below it. A node with very many neighbours costs one partial minimum
-    per task and a join whose large partitions Spark can split.
+    those below it. The smallest ones are written to ``path`` first. So a node
+    with very many neighbours costs one partial minimum per task, and then a join
+    of two plain shuffles, whose large partitions Spark can split.
     """
     if larger_only:
         near = edges.union(edges.select("v", "u")).toDF("node", "next")
     else:
         near = edges.toDF("node", "next")
     least = near.groupBy("node").agg(F.min("next").alias("least"))
-    least = least.select("node", F.least("node", "least").alias("least"))
+    least.select("node", F.least("node", "least").alias("least")).write.parquet(path)
+    least = edges.sparkSession.read.parquet(path)
     joined = near.join(least, "node")
     if larger_only:
         moved = joined.filter("next > node").select("next", "least")
@@ -98,4 +100,5 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
                 edges.select("v", "v").distinct()
             )
         seen, step = state, step + 1
-        edges = _towards_smallest(_towards_smallest(edges, True), False)
+        edges = _towards_smallest(edges, True, f"{folder}/above={step}")
+        edges = _towards_smallest(edges, False, f"{folder}/below={step}")

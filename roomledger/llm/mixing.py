@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: No source and no document is taken more often than this.
 MOST_COPIES = 3
 #: Slices of each source's order whose words are summed to find the cut.
-BINS = 65_536
+BINS = 4_096
 
 
 def count_words(text: str = "text") -> Column:
