@@ -104,12 +104,13 @@ def _threshold(scored: DataFrame) -> float:
     accepted, rejected = sum(s[1] for s in steps), sum(s[2] for s in steps)
     if not accepted or not rejected:
         return 0.0
-    best, at, below_a, below_r = -1.0, 0.0, 0, 0
+    best, at, below_a, below_r, last = -1.0, 0.0, 0, 0, steps[0][0]
     for i, a, r in steps:
         right = (accepted - below_a) / accepted + below_r / rejected
         if right > best:
-            best, at = right, low + i * (high - low) / STEPS
-        below_a, below_r = below_a + a, below_r + r
+            # In the middle of the gap, if no score lies just below this step.
+            best, at = right, low + (last + i) / 2 * (high - low) / STEPS
+        below_a, below_r, last = below_a + a, below_r + r, i + 1
     return at
 
 
