@@ -36,6 +36,7 @@ def room_flags(rooms: DataFrame) -> DataFrame:
     return rooms.withColumn(
         "_bad",
         _flags(
+            ("null", "id", F.col("id").isNull()),
             ("range", "id", ~in_int_range(F.col("id"))),
             ("length", "name", char_length_rtrim(F.col("name")) > ROOM_NAME_LENGTH),
         ),
@@ -51,6 +52,7 @@ def student_flags(students: DataFrame, valid_room_ids: DataFrame) -> DataFrame:
     return joined.withColumn(
         "_bad",
         _flags(
+            ("null", "id", F.col("id").isNull()),
             ("range", "id", ~in_int_range(F.col("id"))),
             ("length", "name", char_length_rtrim(F.col("name")) > STUDENT_NAME_LENGTH),
             ("date", "birthday", F.col("birthday").isNotNull() & parse_birthday(F.col("birthday")).isNull()),
@@ -60,6 +62,17 @@ def student_flags(students: DataFrame, valid_room_ids: DataFrame) -> DataFrame:
     ).drop("_room", "_known")
 
 
+def add_repeat_check(flagged: DataFrame) -> DataFrame:
+    """Also flag rows whose id stands on more than one row (primary key within the rows)."""
+    repeated = flagged.groupBy(F.col("id").alias("_id")).count().filter("count > 1 and _id is not null")
+    duplicate = F.struct(F.lit("duplicate").alias("rule"), F.lit("id").alias("column"))
+    hit = flagged.join(repeated.select("_id"), flagged["id"] == F.col("_id"), "left")
+    return hit.withColumn(
+        "_bad",
+        F.when(F.col("_id").isNotNull(), F.array_append(F.col("_bad"), duplicate)).otherwise(F.col("_bad")),
+    ).drop("_id")
+
+
 def add_stored_check(flagged: DataFrame, stored_ids: DataFrame | None) -> DataFrame:
     """Also flag rows whose id is already stored (primary key against stored rows)."""
     if stored_ids is None:
@@ -112,12 +125,13 @@ def validate(
     A student's room must be the id of a room that passes its own rules, or
     of a room already stored.
     """
-    rflag = add_stored_check(room_flags(rooms), stored_room_ids)
+    rflag = add_stored_check(add_repeat_check(room_flags(rooms)), stored_room_ids)
     valid_room_ids = rflag.filter(F.size("_bad") == 0).select("id")
     if stored_room_ids is not None:
         valid_room_ids = valid_room_ids.unionByName(
             stored_room_ids.select(F.col(stored_room_ids.columns[0]).cast("bigint").alias("id"))
         )
-    sflag = add_stored_check(student_flags(students, valid_room_ids), stored_student_ids)
+    sflag = add_repeat_check(student_flags(students, valid_room_ids.distinct()))
+    sflag = add_stored_check(sflag, stored_student_ids)
     found = violations(rflag, "rooms").unionByName(violations(sflag, "students"))
     return stored_rooms(rflag), stored_students(sflag), found

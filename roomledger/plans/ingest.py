@@ -32,9 +32,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+LEDGER_SCHEMA = (
+    "file_name string, batch_id long, kind string, arrived_at timestamp, digest string, "
+    "valid boolean, reason string, records long, loaded boolean, run string"
+)
+
+
 def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
+    """Ledger of all runs, if any began; a run stopped before its first row has none in it."""
     path = f"{root}/ledger"
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path) if _exists(spark, path) else None
 
 
 def judge_files(files: DataFrame) -> DataFrame:

@@ -45,12 +45,18 @@ BAD_ELEMENT = "bad_element"
 
 _DIGITS = re.compile(r"[0-9]+")
 _LONG_MAX = 2**63 - 1
+_LONG_DIGITS = len(str(_LONG_MAX))
 
 
 def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
+def _whole_number(digits: str) -> int | str:
+    """A JSON whole number; one beyond 64 bits stays text, however long it is."""
+    return int(digits) if len(digits) <= _LONG_DIGITS + 1 else digits
+
+
 def _integer(value) -> int | None:
     """A JSON integer, or a string of ASCII digits, as an integer; else None."""
     if isinstance(value, bool):
@@ -58,6 +64,9 @@ def _integer(value) -> int | None:
     if isinstance(value, int):
         n = value
     elif isinstance(value, str) and _DIGITS.fullmatch(value):
+        value = value.lstrip("0") or "0"
+        if len(value) > _LONG_DIGITS:
+            return None
         n = int(value)
     else:
         return None
@@ -67,17 +76,28 @@ def _integer(value) -> int | None:
 def _text(value) -> str | None:
     if value is None:
         return None
-    if isinstance(value, str):
-        return value
-    return json.dumps(value, ensure_ascii=False)
+    if not isinstance(value, str):
+        value = json.dumps(value, ensure_ascii=False)
+    # Half of a surrogate pair is no character and cannot be stored.
+    return value.encode("utf-8", "replace").decode("utf-8")
 
 
 def inspect_text(body: str | None) -> dict:
-    """Validity reason (None when valid) and typed records of one file body."""
+    """Validity reason (None when valid) and typed records of one file body.
+
+    A body nested too deeply to be read counts as no JSON.
+    """
+    try:
+        return _inspect(body)
+    except RecursionError:
+        return {"reason": NOT_JSON, "records": None}
+
+
+def _inspect(body: str | None) -> dict:
     if body is None or body.strip(" \t\n\r") == "":
         return {"reason": EMPTY, "records": None}
     try:
-        value = json.loads(body, parse_constant=_reject_constant)
+        value = json.loads(body, parse_constant=_reject_constant, parse_int=_whole_number)
     except ValueError:
         return {"reason": NOT_JSON, "records": None}
     if not isinstance(value, list):

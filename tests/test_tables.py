@@ -60,8 +60,26 @@ def test_append_writes_nothing_on_violation(spark, scratch):
     with pytest.raises(tables.ConstraintViolation) as err:
         tables.append_tables(spark, rooms, students, scratch)
     assert err.value.count == 10
-    assert spark.table("append_rooms").count() == 0
-    assert spark.table("append_students").count() == 0
+    prefix = tables.table_prefix("append", scratch)
+    assert spark.table(f"{prefix}rooms").count() == 0
+    assert spark.table(f"{prefix}students").count() == 0
+
+
+def test_append_refuses_null_and_repeated_ids(spark, scratch):
+    rooms = spark.createDataFrame([(1, "A"), (1, "B"), (None, "C"), (2, "D")], "id bigint, name string")
+    students = small(spark)[1].filter("id = 10")
+    with pytest.raises(tables.ConstraintViolation) as err:
+        tables.append_tables(spark, rooms, students, scratch)
+    found = sorted((r["table"], r["rule"], str(r["key"])) for r in err.value.violations.collect())
+    assert found == [("rooms", "duplicate", "1")] * 2 + [("rooms", "null", "None"), ("students", "foreign_key", "10")]
+
+
+def test_existing_tables_are_never_dropped(spark, scratch):
+    spark.sql("CREATE TABLE kept_rooms USING parquet AS SELECT 7 AS id, 'mine' AS name")
+    with pytest.raises(ValueError, match="kept_rooms"):
+        tables.create_tables(spark, scratch, "kept_")
+    assert [tuple(r) for r in spark.table("kept_rooms").collect()] == [(7, "mine")]
+    spark.sql("DROP TABLE kept_rooms")
 
 
 def test_append_then_reject_stored_ids(spark, scratch):
@@ -76,7 +94,7 @@ def test_append_then_reject_stored_ids(spark, scratch):
         tables.append_tables(spark, ok_rooms, ok_students, scratch)
     rules = {r["rule"] for r in err.value.violations.collect()}
     assert rules == {"stored"}
-    assert spark.table("append_students").count() == 2
+    assert spark.table(tables.table_prefix("append", scratch) + "students").count() == 2
 
 
 def test_load_and_report_reruns_to_same_tables(spark, scratch):

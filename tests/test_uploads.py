@@ -202,3 +202,32 @@ def test_quarantine_summary_equals_a_record_by_record_replay(spark, scratch):
     ).write.parquet(f"{base}/student_uploads.parquet")
     got = sorted(tuple(r) for r in upload_quarantine_summary(spark, base).collect())
     assert got == quarantine_by_replay(rooms, students)
+
+
+@pytest.mark.parametrize(
+    "body, reason, ids",
+    [
+        ('[{"id": "%s"}]' % ("9" * 5000), None, [None]),
+        ("[{\"id\": %s}]" % ("9" * 5000), None, [None]),
+        ('[{"id": "0012", "name": "\\ud800x"}]', None, [12]),
+        ("[" * 200_000, "not_json", None),
+        ('[{"name": %s1%s}]' % ("[" * 100_000, "]" * 100_000), "not_json", None),
+    ],
+)
+def test_odd_bodies_give_one_row(spark, body, reason, ids):
+    """The bodies are deliberately odd, made up for the test."""
+    from roomledger.sources.json_uploads import inspect_files
+
+    files = spark.createDataFrame([("f", body)], "file_name string, body string")
+    row = inspect_files(files).first()
+    assert row.reason == reason
+    assert (None if row.recs is None else [r.id for r in row.recs]) == ids
+
+
+def test_ingest_resumes_after_a_stop_before_the_first_ledger_row(spark, scratch):
+    import os
+
+    from roomledger.plans.ingest import read_ledger
+
+    os.makedirs(f"{scratch}/ledger/run=1/_temporary")
+    assert read_ledger(spark, scratch).count() == 0
