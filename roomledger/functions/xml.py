@@ -77,11 +77,6 @@ def render_record(schema: T.StructType, escaped: bool = True) -> Column:
     return render(F.struct(*[F.col(f.name) for f in schema.fields]), schema, "", escaped)
 
 
-def split_records(text: Column, first_field: str) -> Column:
-    """Array of record texts from XML text holding records separated by newlines."""
-    return F.split(text, f"\n(?=<{first_field}>\n)")
-
-
 def field_text(record: Column, name: str) -> Column:
     """Unescaped text of a flat field of one record; ``None`` reads as NULL."""
     raw = F.regexp_extract(record, f"(?s)(?:^|\n)<{name}>\n\t(.*?)\n</{name}>", 1)

@@ -53,12 +53,6 @@ def conform_students(df: DataFrame) -> DataFrame:
     )
 
 
-def conform_rooms(df: DataFrame) -> DataFrame:
-    """Cast raw room values to the target types; ``bad`` lists ids that do not fit INT."""
-    id_ = to_int(F.col("id"))
-    return df.withColumn("bad", bad_columns([("id", F.col("id"), id_)])).withColumn("id", id_)
-
-
 def key_violations(
     df: DataFrame, key: str, within: Sequence[str] = (), stored: DataFrame | None = None
 ) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def latest_per_key(df: DataFrame, key: str, seq: str) -> DataFrame:
@@ -90,11 +89,3 @@ def write_next_version(spark: SparkSession, df: DataFrame, path: str) -> DataFra
     target = f"{path}/v={next_version}"
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False

@@ -61,8 +61,19 @@ def childless(parent: DataFrame, child: DataFrame, pk: str, fk: str) -> DataFram
 
 
 def join_children(parent: DataFrame, child: DataFrame, pk: str, fk: str, how: str) -> DataFrame:
-    """Equi-join parents to children on ``pk = fk``; ``how`` is ``inner`` or ``left``."""
-    return parent.join(child, parent[pk] == child[fk], how)
+    """Equi-join parents to children on ``pk = fk``; ``how`` is ``inner`` or ``left``.
+
+    Spark splits the partition of a parent with very many children in an inner
+    join, but not on the right of a left join. So ``left`` is the inner join
+    and, beside it, the parents without children.
+    """
+    pairs = parent.join(child, parent[pk] == child[fk])
+    if how == "inner":
+        return pairs
+    if how != "left":
+        raise ValueError(f"unknown join {how!r}; expected 'inner' or 'left'")
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in child.schema.fields]
+    return pairs.union(childless(parent, child, pk, fk).select("*", *nothing))
 
 
 def child_aggregates(

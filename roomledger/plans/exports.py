@@ -16,9 +16,11 @@ from roomledger.sources.files import (
     json_text,
     read_export,
     read_json,
+    read_json_document,
     read_xml_text,
     stringify,
     write_json,
+    write_json_document,
     write_xml,
 )
 from roomledger.sources.tables import read_table
@@ -56,9 +58,12 @@ def merge_export(
     """
     check_format(fmt)
     out = out or f"{run_folder(spark, 'merge_export')}/result"
-    nested = nested_rooms(spark, base)
+    # Nested once; the document and the result are both made from the stored rows.
+    stored = f"{run_folder(spark, 'merge_export')}/nested"
+    nested_rooms(spark, base).write.parquet(stored)
+    nested = spark.read.parquet(stored)
     if fmt == "json":
-        write_json(nested, out, ascii_only=True)
+        write_json_document(nested, out, "id")
     else:
         write_xml(nested, out)
     return nested.select(
@@ -69,11 +74,11 @@ def merge_export(
 
 
 def json_sink_nested(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write nested rooms as JSON array files with non-ASCII escaped; read the records back."""
+    """Write nested rooms as one JSON array with non-ASCII escaped; read the records back."""
     out = out or f"{run_folder(spark, 'json_sink_nested')}/result"
     nested = nested_rooms(spark, base)
-    write_json(nested, out, ascii_only=True)
-    back = read_json(spark, out, nested.schema)
+    write_json_document(nested, out, "id")
+    back = read_json_document(spark, out, nested.schema)
     return json_text(back, ascii_only=False).withColumnRenamed("value", "record")
 
 

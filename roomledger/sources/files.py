@@ -5,24 +5,26 @@ its target folder. A JSON target holds files that are each one JSON array of
 record objects: the records are serialised by ``to_json`` on the JVM and each
 partition is framed as an array by a small Arrow-batched step that only adds
 ``[``, ``,`` and ``]`` around the lines, so no partition is ever held as one
-value. XML text needs no framing and goes straight to the text writer.
+value. :func:`write_json_document` writes a single array over all files instead. XML text needs no framing and goes straight to the text writer.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomledger.functions.xml import field_text, render_record, split_records
+from roomledger.functions.xml import field_text, render_record
 
 FORMATS = ("json", "xml")
 
-# Bound on records per XML file, so a file read back whole stays small.
-XML_RECORDS_PER_FILE = 200_000
+# Ship this module's helpers with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def check_format(fmt: str) -> str:
@@ -46,12 +48,17 @@ def stringify(df: DataFrame, decimals: dict[str, int] | None = None) -> DataFram
     return df.select(*cols)
 
 
-def json_text(df: DataFrame, ascii_only: bool) -> DataFrame:
-    """One ``value`` column: each row as a JSON object text, null fields kept."""
+def record_json(df: DataFrame, ascii_only: bool) -> Column:
+    """Each row of ``df`` as a JSON object text, null fields kept."""
     options = {"ignoreNullFields": "false"}
     if ascii_only:
         options["writeNonAsciiCharacterAsCodePoint"] = "true"
-    return df.select(F.to_json(F.struct(*df.columns), options).alias("value"))
+    return F.to_json(F.struct(*df.columns), options)
+
+
+def json_text(df: DataFrame, ascii_only: bool) -> DataFrame:
+    """One ``value`` column: each row as a JSON object text."""
+    return df.select(record_json(df, ascii_only).alias("value"))
 
 
 def _frame_as_array(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,6 +86,27 @@ def write_json(df: DataFrame, path: str, ascii_only: bool = True) -> None:
     text.mapInPandas(_frame_as_array, "value string").write.mode("overwrite").text(path)
 
 
+def write_json_document(df: DataFrame, path: str, key: str, ascii_only: bool = True) -> None:
+    """Write ``df`` as one JSON array in order of the unique ``key``, overwriting ``path``.
+
+    The files, joined in order of their names, form the document, so it is written in
+    parallel however large it is.
+    """
+    spark = df.sparkSession
+    least = df.agg(F.min(key)).first()[0]
+    comma = F.when(F.col(key) == F.lit(least), "").otherwise(",")
+    rows = df.orderBy(key).select(F.concat(comma, record_json(df, ascii_only)).alias("value"))
+    ends = [spark.createDataFrame([(end,)], "value string").coalesce(1) for end in "[]"]
+    ends[0].union(rows).union(ends[1]).write.mode("overwrite").text(path)
+
+
+def read_json_document(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Records of a document that :func:`write_json_document` wrote, one per line."""
+    lines = spark.read.text(path).filter(~F.col("value").isin("[", "]"))
+    record = F.from_json(F.regexp_replace("value", "^,", ""), schema, {"mode": "FAILFAST"})
+    return lines.select(record.alias("r")).select("r.*")
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Records of JSON array files, such as :func:`write_json` writes."""
     reader = spark.read.option("multiLine", True).option("mode", "FAILFAST")
@@ -114,7 +142,7 @@ def write_xml(
     if layout != "fragment":
         raise ValueError(f"unknown XML layout {layout!r}; expected 'fragment' or 'document'")
     text = df.select(render_record(df.schema, escaped).alias("value"))
-    text.write.mode("overwrite").option("maxRecordsPerFile", XML_RECORDS_PER_FILE).text(path)
+    text.write.mode("overwrite").text(path)
 
 
 def read_xml_document(
@@ -125,13 +153,16 @@ def read_xml_document(
 
 
 def read_xml_text(spark: SparkSession, path: str, first_field: str) -> DataFrame:
-    """One ``xml`` row per record of the XML text files under ``path``."""
-    files = spark.read.text(path, wholetext=True)
-    # Every record ends with a closing tag; a newline at the end of a file only ends the file.
-    text = F.regexp_replace(F.col("value"), "\n$", "")
-    return files.select(F.explode(split_records(text, first_field)).alias("xml")).filter(
-        F.col("xml") != ""
-    )
+    """One ``xml`` row per record of the XML text files under ``path``.
+
+    A line holding only the tag of ``first_field`` begins a record, so that line
+    parts the files' text into records and no file is read as a whole.
+    """
+    opening = f"<{first_field}>\n"
+    parts = spark.read.text(path, lineSep=f"\n{opening}").filter(F.col("value") != "")
+    # Only the first record of a file still has its opening, and only the last one its final newline.
+    record = F.regexp_replace(F.regexp_replace("value", f"^{opening}", ""), "\n$", "")
+    return parts.select(F.concat(F.lit(opening), record).alias("xml"))
 
 
 def read_xml_flat(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

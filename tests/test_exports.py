@@ -11,7 +11,7 @@ import pytest
 from conftest import data_dir
 from roomledger.functions.xml import render_record
 from roomledger.plans import exports
-from roomledger.sources.files import export, read_export, read_json, write_json, write_xml, read_xml_text
+from roomledger.sources.files import export, read_export, read_json, read_xml_text, write_json, write_json_document, write_xml
 
 ROOM_SCHEMA = (
     "id bigint, name string, students array<struct<birthday string, id bigint, name string, "
@@ -126,6 +126,20 @@ def test_merge_students_in_upload_order(spark, scratch):
             assert s["room"] == r["room_id"]
 
 
+def test_merge_writes_one_json_document(spark, scratch):
+    rows = exports.merge_export(spark, data_dir("odd"), "json", out=f"{scratch}/m").collect()
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{scratch}/m/part-*")))
+    assert text.isascii()
+    document = json.loads(text)
+    assert [r["id"] for r in document] == sorted(r["room_id"] for r in rows)
+    assert {r["id"]: r["students"] for r in document} == {r["room_id"]: json.loads(r["students"]) for r in rows}
+
+
+def test_json_document_of_no_rows(spark, scratch):
+    write_json_document(spark.createDataFrame([], "id long"), f"{scratch}/none", "id")
+    assert json.loads("".join(open(p).read() for p in sorted(glob.glob(f"{scratch}/none/part-*")))) == []
+
+
 def test_xml_document_layout_round_trip(spark, scratch):
     import xml.etree.ElementTree as ET
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -151,3 +153,38 @@ def test_bucketed_reports_match_and_skip_the_shuffle(spark, scratch):
             assert "Exchange" not in plan, plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def upload_file(name, batch, kind, minute, body):
+    when = dt.datetime(2026, 5, 1, 8, minute, tzinfo=dt.timezone.utc)
+    return name, batch, kind, when, body if isinstance(body, str) else json.dumps(body)
+
+
+def test_json_files_to_reports(spark, scratch):
+    # Made-up upload files: a room renamed later, a student moved, a broken file, bad records.
+    files = [
+        upload_file("r1.json", 1, "rooms", 0, [{"id": 1, "name": "Old"}, {"id": 2, "name": "B"}, {"id": 3, "name": "far too long"}]),
+        upload_file("s1.json", 1, "students", 1, [
+            {"id": 10, "name": "Ann", "birthday": "2001-01-01", "room": 1, "sex": "F"},
+            {"id": 11, "name": "Bo", "birthday": "2001-03-12T00:00:00", "room": 1, "sex": "M"},
+            {"id": 12, "name": "Cy", "birthday": "2002-02-02", "room": 1, "sex": "M"},
+            {"id": 13, "name": "Di", "birthday": "2002-02-02", "room": 9, "sex": "F"},
+        ]),
+        upload_file("r2.json", 2, "rooms", 2, [{"name": "A", "id": 1}]),
+        upload_file("s2.json", 2, "students", 3, [{"id": 12, "name": "Cy", "birthday": "2002-02-02", "room": 2, "sex": "M"}]),
+        upload_file("s3.json", 3, "students", 4, '[{"id": 10, "room": 2'),
+    ]
+    schema = "file_name string, batch_id long, kind string, arrived_at timestamp, body string"
+    spark.createDataFrame(files, schema).write.parquet(f"{scratch}/all/upload_files.parquet")
+    got = {tuple(r) for r in tables.files_load_and_report(spark, f"{scratch}/all", out=f"{scratch}/once").collect()}
+    assert {r for r in got if r[0] == "count_stud"} == {
+        ("count_stud", None, 1, "A", 2, None), ("count_stud", None, 2, "B", 1, None)
+    }
+    assert ("max_diff", 1, 1, "A", None, 0.1916) in got
+    assert ("diff_sex_rooms", None, 1, "A", None, None) in got
+
+    # The same files in two runs give the same reports.
+    spark.createDataFrame(files[:2], schema).write.parquet(f"{scratch}/first/upload_files.parquet")
+    tables.files_load_and_report(spark, f"{scratch}/first", out=f"{scratch}/twice").collect()
+    again = tables.files_load_and_report(spark, f"{scratch}/all", out=f"{scratch}/twice")
+    assert {tuple(r) for r in again.collect()} == got
