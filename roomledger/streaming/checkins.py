@@ -1,29 +1,27 @@
 """Streaming check-in jobs: exactly-once dedup, hourly counts and late-arrival split.
 
-Check-ins arrive as files in ``received_at`` order. Each micro-batch is
-handled by ``foreachBatch`` as ordinary DataFrame work:
+Check-ins arrive as files in ``received_at`` order.
 
-1. **Dedup.** Within the batch, the earliest received copy of each event
-   wins; events already stored in an earlier batch are dropped with an
-   anti-join against the stored events table, which doubles as the set of
-   seen ids. New events are written to the partition ``batch=<id>`` of that
+1. **Dedup.** A streaming aggregation per ``event_id`` keeps the earliest received
+   copy in Spark's state store, below the checkpoint. Each micro-batch meets only the
+   state of its own events, so its cost does not grow with the stored history.
+   Events never seen before are written to the partition ``batch=<id>`` of the events
    table with dynamic partition overwrite, so a batch replayed after a failure
-   rewrites its own partition instead of appending twice, and the anti-join
-   ignores partitions of the batch itself and later ones.
+   rewrites its own partition instead of appending twice.
 2. **Results.** The UTC days touched by the batch's new events are recomputed
    from the stored events of just those days (the table is partitioned by
    day, so only they are read) and overwrite their day partitions of the
    result tables. A late event updates its own hour or day, however late.
 
-Progress lives in the streaming checkpoint; everything else is in tables, so
-the query survives the loss of executors and restarts anywhere.
+Progress and seen events live in the streaming checkpoint on shared storage, results in
+tables, so the query survives the loss of executors and restarts anywhere.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.operators.events import utc_day, utc_hour
@@ -31,6 +29,9 @@ from roomledger.operators.events import utc_day, utc_hour
 # An event is late when it arrives more than an hour after it happened.
 LATE_AFTER_SECONDS = 3600
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 CHECKIN_SCHEMA = (
     "event_id bigint, student_id bigint, app string, app_version string, os string, "
     "checkin_at timestamp, received_at timestamp"
@@ -41,12 +42,6 @@ DAILY_LATE_SCHEMA = "app string, on_time bigint, late bigint, max_delay_s bigint
 CHECKIN_COLUMNS = ["event_id", "student_id", "app", "app_version", "os", "checkin_at", "received_at"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -61,24 +56,30 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-def earliest_copies(batch: DataFrame) -> DataFrame:
-    """One row per ``event_id``: its earliest received copy in the batch."""
-    w = Window.partitionBy("event_id").orderBy("received_at")
-    return batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each event of a micro-batch as first received, with ``_new``: no earlier batch had it.
 
-
-def store_new_events(batch: DataFrame, batch_id: int, events_path: str) -> DataFrame:
-    """Append this batch's unseen events to the stored events table; returns them."""
-    spark = batch.sparkSession
-    fresh = earliest_copies(batch.select(*CHECKIN_COLUMNS))
-    if _exists(spark, events_path):
-        seen = _read(spark, events_path, EVENTS_SCHEMA).filter(F.col("batch") < batch_id)
-        fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
-    fresh = fresh.withColumn("day", utc_day("checkin_at")).withColumn(
-        "batch", F.lit(batch_id).cast("bigint")
+    All rows of a micro-batch carry one and the same processing time. An event whose
+    first and last processing times are equal has come in this batch only.
+    """
+    copy = F.struct(*CHECKIN_COLUMNS)
+    seen = stream.withColumn("_at", F.current_timestamp()).groupBy("event_id").agg(
+        F.min_by(copy, "received_at").alias("_copy"), F.min("_at").alias("_first"), F.max("_at").alias("_last")
     )
-    _overwrite_partitions(fresh, events_path, "day", "batch")
-    return _read(spark, events_path, EVENTS_SCHEMA).filter(F.col("batch") == batch_id)
+    return seen.select("_copy.*", (F.col("_first") == F.col("_last")).alias("_new"))
+
+
+def store_new_events(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """Append the new events of a batch of :func:`first_copies` to ``<root>/events``; returns them.
+
+    They are written as they come from the state first. Dealing them out to their days is
+    then an ordinary query of ``spark``, which sizes its tasks by the rows of each day.
+    """
+    batch.filter("_new").drop("_new").write.mode("overwrite").parquet(f"{root}/_fresh")
+    fresh = _read(spark, f"{root}/_fresh", CHECKIN_SCHEMA).withColumn("day", utc_day("checkin_at"))
+    fresh = fresh.withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", "day")
+    _overwrite_partitions(fresh, f"{root}/events", "day", "batch")
+    return _read(spark, f"{root}/events", EVENTS_SCHEMA).filter(F.col("batch") == batch_id)
 
 
 def touched_days(new_events: DataFrame) -> list:
@@ -137,13 +138,13 @@ def run_checkin_stream(
     ``stream`` is a streaming DataFrame of check-ins in ``received_at``
     order. Writes ``<root>/events`` (unique events), ``<root>/hourly``,
     ``<root>/daily_late`` and the side table ``<root>/late_events``;
-    ``<root>/_checkpoint`` holds the progress.
+    ``<root>/_checkpoint`` holds the progress and the seen events.
     """
+    spark = stream.sparkSession
     events_path = f"{root}/events"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = store_new_events(batch, batch_id, events_path)
+        new = store_new_events(spark, batch, batch_id, root)
         days = touched_days(new)
         if daily_late:
             _overwrite_partitions(
@@ -155,12 +156,23 @@ def run_checkin_stream(
         if hourly:
             _refresh(events_path, days, f"{root}/hourly", hourly_counts, spark)
 
-    query = (
-        stream.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    # Seen events outgrow the memory of the executors, so their state is kept on disk.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            first_copies(stream)
+            .writeStream.foreachBatch(each_batch)
+            .outputMode("update")
+            .option("checkpointLocation", f"{root}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
