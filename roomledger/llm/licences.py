@@ -1,11 +1,14 @@
 """Licence notices in texts, found by the Dice coefficient over word bigrams.
 
 Each line of a text, and the text as a whole, is compared with every template whose
-size allows the wanted likeness at all.
+size allows the wanted likeness at all. Texts without any of the templates' telling
+word pairs are passed over first, which loses no notice.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,28 +72,45 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
         return spark.createDataFrame([], "doc_id long, line int, licence string, dice double")
 
     # Two sets of a and b pairs are at most 2 * min(a, b) / (a + b) alike.
-    reach = (2 - least_dice) / least_dice
+    reach = (2 - least_dice) / least_dice * (1 + 1e-9)
     sizes = [len(r["pairs"]) for r in known]
-    text = normalised(F.col("text"))
-    lines = F.split(text, "\n")
-    whole = F.when(F.size(lines) > 1, F.array(F.struct(F.lit(-1).alias("line"), text.alias("passage"))))
+    telling = _telling_pairs([r["pairs"] for r in known], reach)
+    lines = F.split("text", "\n")
+    whole = F.when(F.size(lines) > 1, F.array(F.struct(F.lit(-1).alias("line"), F.col("text").alias("passage"))))
     each = F.transform(lines, lambda line, i: F.struct(i.alias("line"), line.alias("passage")))
     # Words are counted by their blanks first; only passages of a fitting length are taken apart.
     blanks = lambda p: F.length(p) - F.length(F.translate(p, " \n", ""))
     fitting = lambda s: blanks(s["passage"]).between(
         min(sizes) / reach - 2, max(sizes) * reach * 2 + 2
     )
+    best = _most_alike(known, reach)
     return (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), normalised(F.col("text")).alias("text"))
+        .filter(F.col("text").rlike(telling))
+        .select("doc_id", F.explode(
             F.filter(F.concat(each, F.coalesce(whole, F.array().cast("array<struct<line:int,passage:string>>"))), fitting)
         ).alias("part"))
+        .filter(F.col("part.passage").rlike(telling))
         .select("doc_id", "part.line", word_bigrams(F.col("part.passage")).alias("pairs"))
-        .withColumn("best", _most_alike(known, reach))
-        .filter(F.col("best.dice") >= least_dice)
-        .select("doc_id", "line", "best.licence", "best.dice")
+        # As a generator, so that the pairs are made once and not again in every comparison.
+        .select("doc_id", "line", F.inline(F.filter(F.array(best), lambda b: b["dice"] >= least_dice)))
+        .select("doc_id", "line", "licence", "dice")
     )
 
 
+def _telling_pairs(templates: list[list[str]], reach: float) -> str:
+    """Pattern that occurs in every passage enough like one of the ``templates``.
+
+    Such a passage has at least 1 / ``reach`` of the template's pairs. So it has one
+    of any choice of pairs that leaves out fewer than that; the longest are the rarest.
+    """
+    chosen = set()
+    for pairs in templates:
+        needed = max(1, math.ceil(len(pairs) / reach))
+        chosen.update(sorted(pairs, key=lambda p: (-len(p), p))[: len(pairs) - needed + 1])
+    return "(?:^|[ \n])(?:" + "|".join(p.replace(" ", "[ \n]+") for p in sorted(chosen)) + ")"
+
+
 def _most_alike(known: list, reach: float) -> Column:
     """Template with the greatest Dice coefficient to ``pairs`` among those of a fitting size."""
     size = F.size("pairs")

@@ -229,6 +229,29 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.line, r.licence) for r in got] == [(3, 1, "MIT"), (4, 0, "CC-BY-NC-4.0")]
 
 
+def test_licence_notices_equal_all_comparisons(spark):
+    """Notices with words left out, added or broken over lines, against every template."""
+    rng = random.Random(4)
+    pairs = lambda text: set(itertools.pairwise(re.findall(r"[^\W_]+", text.lower())))
+    texts = []
+    for _ in range(600):
+        words = rng.choice(licences.TEMPLATES)[1].split()
+        for _ in range(rng.randrange(7)):
+            words.insert(rng.randrange(len(words) + 1), rng.choice(["a", "work", "licensed"]))
+        texts.append(rng.choice([" ", " ", "\n"]).join(w for w in words if rng.random() < 0.95))
+    want = set()
+    for i, text in enumerate(texts):
+        passages = [*enumerate(text.split("\n")), *([(-1, text)] if "\n" in text else [])]
+        for line, passage in passages:
+            mine = pairs(passage)
+            alike = [2 * len(mine & pairs(t)) / (len(mine) + len(pairs(t))) for _, t in licences.TEMPLATES]
+            if max(alike) >= licences.LEAST_DICE:
+                want.add((i, line, licences.TEMPLATES[alike.index(max(alike))][0], round(max(alike), 9)))
+    got = licences.scan_licences(docs_of(spark, texts)).collect()
+    assert len(want) > 100 and any(line == -1 for _, line, _, _ in want)
+    assert sorted((r.doc_id, r.line, r.licence, round(r.dice, 9)) for r in got) == sorted(want)
+
+
 def test_known_formats_equal_plain_patterns(spark):
     """Addresses and numbers are invented."""
     rng = random.Random(8)
