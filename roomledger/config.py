@@ -12,17 +12,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir``, which on a cluster is
     a shared file system, so what jobs write there survives the loss of an
-    executor. When the session names none, a folder below the session's table
-    warehouse (``spark.sql.warehouse.dir``, itself shared storage on a
-    cluster) is used and registered as the checkpoint directory.
+    executor. A local session that names none gets a folder below its table
+    warehouse; on a cluster that folder may lie on the driver's own disk, so
+    there the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_roomledger_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_roomledger_checkpoints"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
