@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomledger.config import run_folder
 from roomledger.functions.xml import render_record
+from roomledger.operators.batch_documents import batch_document
 from roomledger.operators.latest import current_rooms, current_students
 from roomledger.operators.relations import nest
 from roomledger.plans import reports
@@ -23,6 +24,7 @@ from roomledger.sources.files import (
     write_json_document,
     write_xml,
 )
+from roomledger.sources.json_uploads import inspect_body
 from roomledger.sources.tables import read_table
 
 # Student fields in the order a nested room lists them.
@@ -73,6 +75,43 @@ def merge_export(
     )
 
 
+def batch_bodies(files: DataFrame) -> DataFrame:
+    """``(batch_id, rooms, students)``: the body of each batch's last valid file of either kind, else NULL.
+
+    The last file is the one that arrived last, then the one with the greater name.
+    """
+    place = F.struct("arrived_at", "file_name")
+    last = lambda kind: F.max_by("body", F.when((F.col("kind") == kind) & F.col("valid"), place)).alias(kind)
+    judged = files.withColumn("valid", inspect_body(F.col("body"))["reason"].isNull())
+    return judged.filter("batch_id is not null").groupBy("batch_id").agg(last("rooms"), last("students"))
+
+
+def incomplete_batches(files: DataFrame) -> DataFrame:
+    """Batches without a valid rooms file or a valid students file: ``batch_id, no_rooms, no_students``."""
+    bodies = batch_bodies(files)
+    lacks = bodies.select("batch_id", F.isnull("rooms").alias("no_rooms"), F.isnull("students").alias("no_students"))
+    return lacks.filter("no_rooms or no_students")
+
+
+def batch_merge_export(
+    spark: SparkSession, base: str, fmt: str = "json", out: str | None = None
+) -> DataFrame:
+    """Nest each batch's students under its rooms, straight from the raw files, as one document per batch.
+
+    Every record keeps its fields as sent. Documents are written below ``out`` in a
+    folder per batch, overwriting, and returned as ``(batch_id, document)``. Batches that
+    lack a valid file have none; :func:`incomplete_batches` lists them.
+    """
+    check_format(fmt)
+    folder = run_folder(spark, "batch_merge_export")
+    bodies = batch_bodies(read_table(spark, base, "upload_files")).dropna(subset=["rooms", "students"])
+    documents = bodies.select("batch_id", batch_document(F.col("rooms"), F.col("students"), fmt).alias("document"))
+    documents.write.parquet(f"{folder}/documents")
+    documents = spark.read.parquet(f"{folder}/documents")
+    documents.write.partitionBy("batch_id").mode("overwrite").text(out or f"{folder}/result")
+    return documents
+
+
 def json_sink_nested(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write nested rooms as one JSON array with non-ASCII escaped; read the records back."""
     out = out or f"{run_folder(spark, 'json_sink_nested')}/result"

@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from roomledger.functions.xml import render_record
@@ -153,3 +154,42 @@ def test_xml_document_layout_round_trip(spark, scratch):
     back = read_xml_document(spark, f"{scratch}/doc", df.schema, "room")
     norm = lambda rows: sorted((r["id"], r["name"], [tuple(s) for s in (r["students"] or [])]) for r in rows)
     assert norm(back.collect()) == norm(df.collect())
+
+
+def test_batches_become_one_document_each(spark, scratch):
+    """Made-up upload files: repeated rooms, numbers spelled two ways, a later file, a batch without students."""
+    deep = "[" * 900 + "]" * 900
+    rooms_body = '[{"id": 1, "students": 9, "name": "\u00c9<"}, {"id": 1.0}, {"id": "2"}, {"name": null}, {"id": 3}]'
+    students_body = (
+        '[{"id": 7, "room": 1e0, "x": [1.50, null]}, {"room": 2}, {"room": null}, {"id": ' + "9" * 5000
+        + ', "room": 3, "deep": ' + deep + ", \"half\": \"\\ud800\"}]"
+    )
+    files = [
+        ("a", 1, "rooms", 1, '[{"id": 5}]'), ("b", 1, "rooms", 2, rooms_body), ("c", 1, "rooms", 3, "[broken"),
+        ("d", 1, "students", 1, students_body), ("d", 1, "students", 1, students_body), ("e", 2, "rooms", 1, "[]"),
+        ("f", 2, "students", 1, None), ("g", None, "rooms", 1, "[]"),
+    ]
+    table = spark.createDataFrame(files, "file_name string, batch_id long, kind string, arrived_at long, body string")
+    table.withColumn("arrived_at", F.timestamp_seconds("arrived_at")).write.parquet(f"{scratch}/upload_files.parquet")
+    out = f"{scratch}/out"
+    [row] = exports.batch_merge_export(spark, scratch, out=out).collect()
+    numbers = {"parse_int": str, "parse_float": str}
+    rooms = json.loads(rooms_body, **numbers)
+    first, unmatched, _, last = json.loads(students_body, **numbers)
+    want = [r | {"students": []} for r in rooms]
+    want[0]["students"] = want[1]["students"] = [first]
+    want[4]["students"] = [last]
+    got = json.loads(row.document, **numbers)
+    assert row.batch_id == 1 and got == want and unmatched not in [first, last]
+    assert list(got[0]) == ["id", "name", "students"]
+    assert row.document.isascii() and row.document.startswith('[\n    {\n        "id": 1,\n        "name": "\\u00c9<"')
+    [written] = glob.glob(f"{out}/batch_id=1/*.txt")
+    assert open(written).read() == row.document + "\n"
+    assert [tuple(r) for r in exports.incomplete_batches(spark.read.parquet(f"{scratch}/upload_files.parquet")).collect()] == [
+        (2, False, True)
+    ]
+    [row] = exports.batch_merge_export(spark, scratch, "xml").collect()
+    assert row.document.startswith("<id>\n\t1\n</id>\n<name>\n\t\u00c9&lt;\n</name>\n<students>\n\t<id>\n\t\t7\n\t</id>")
+    with pytest.raises(ValueError):
+        exports.batch_merge_export(spark, scratch, "csv", out=f"{scratch}/none")
+    assert not os.path.exists(f"{scratch}/none")
