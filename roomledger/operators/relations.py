@@ -54,6 +54,15 @@ def nest(
     return joined.withColumn(into, F.coalesce(F.col(into), empty))
 
 
+def refers(fk: Column, pk: Column, row: Column) -> Column:
+    """Join condition ``fk = pk`` for a left join whose ``fk`` is often NULL.
+
+    A plain condition sends all rows without a key to one task; here they are spread
+    by the column ``row``. They still match nothing.
+    """
+    return (F.coalesce(fk, F.xxhash64(row)) == pk) & (fk == pk)
+
+
 def childless(parent: DataFrame, child: DataFrame, pk: str, fk: str) -> DataFrame:
     """Parents that no child refers to (anti-join on the key)."""
     keys = child.select(F.col(fk).alias("_fk")).filter(F.col("_fk").isNotNull())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.dates import parse_birthday
 from roomledger.functions.values import char_length_rtrim, in_int_range, normalize_sex, to_int
+from roomledger.operators.relations import refers
 
 # Declared column lengths: rooms.name VARCHAR(10), students.name VARCHAR(30).
 ROOM_NAME_LENGTH = 10
@@ -48,7 +49,7 @@ def student_flags(students: DataFrame, valid_room_ids: DataFrame) -> DataFrame:
     known = valid_room_ids.select(F.col(valid_room_ids.columns[0]).alias("_room")).withColumn(
         "_known", F.lit(True)
     )
-    joined = students.join(known, students["room"] == known["_room"], "left")
+    joined = students.join(known, refers(students["room"], known["_room"], students["id"]), "left")
     return joined.withColumn(
         "_bad",
         _flags(

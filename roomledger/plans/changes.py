@@ -21,6 +21,7 @@ from roomledger.operators.changes import (
     resolve_chains,
 )
 from roomledger.operators.constraints import key_violations
+from roomledger.operators.relations import refers
 from roomledger.plans.reports import load_current
 from roomledger.sources.tables import read_table
 
@@ -41,7 +42,7 @@ def delete_rooms(rooms: DataFrame, students: DataFrame, deleted_ids: DataFrame):
     removed = rooms.select("id").join(ids, F.col("id") == F.col("_gone"), "left_semi")
     kept = rooms.join(removed.select(F.col("id").alias("_gone")), F.col("id") == F.col("_gone"), "left_anti")
     hit = removed.select(F.col("id").alias("_hit"))
-    nulled = students.join(hit, F.col("room") == F.col("_hit"), "left").withColumn(
+    nulled = students.join(hit, refers(F.col("room"), F.col("_hit"), F.col("id")), "left").withColumn(
         "room", F.when(F.col("_hit").isNull(), F.col("room"))
     ).drop("_hit")
     return kept, nulled, removed
@@ -93,7 +94,7 @@ def rekey_rooms(rooms: DataFrame, students: DataFrame, mapping: DataFrame):
         changed.alias("_changed"),
     )
     hit = rekeyed.filter("_changed").select(F.col("old_id").alias("_hit"))
-    nulled = students.join(hit, F.col("room") == F.col("_hit"), "left").withColumn(
+    nulled = students.join(hit, refers(F.col("room"), F.col("_hit"), F.col("id")), "left").withColumn(
         "room", F.when(F.col("_hit").isNull(), F.col("room"))
     ).drop("_hit")
     return rekeyed.drop("_changed"), nulled
@@ -152,7 +153,7 @@ def apply_changes(rooms: DataFrame, students: DataFrame, changes: DataFrame):
         .select(F.col("final_id").alias("id"), *[c for c in rooms.columns if c != "id"])
     )
     freed = firsts.select(F.col("key").alias("_freed"))
-    final_students = students.join(freed, F.col("room") == F.col("_freed"), "left").withColumn(
+    final_students = students.join(freed, refers(F.col("room"), F.col("_freed"), F.col("id")), "left").withColumn(
         "room", F.when(F.col("_freed").isNull(), F.col("room"))
     ).drop("_freed")
     return report, final_rooms, final_students

@@ -1,11 +1,13 @@
-"""Merging uploads into stored tables."""
+"""Merging uploads into stored tables, and joins on keys that are often missing."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from roomledger.operators.latest import latest_per_key, read_stored, upsert_latest
+from roomledger.operators.relations import refers
 from roomledger.plans import uploads
 
 
@@ -26,3 +28,21 @@ def test_ids_already_stored_break_the_primary_key(spark, scratch):
     sent.write.parquet(f"{scratch}/student_uploads.parquet")
     got = {tuple(r) for r in uploads.check_primary_key(spark, scratch, stored_ids=[1, 7]).collect()}
     assert got == {("f", 1, "stored", 1), ("f", 2, "duplicate", 2), ("f", None, "null", 1)}
+
+
+def test_rows_without_a_key_are_spread_over_a_left_join(spark):
+    """Made-up rows: nine in ten refer to nothing."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        child = spark.range(4000).selectExpr("id", "if(id % 10 = 0, id % 7, null) as room")
+        parent = spark.range(5).withColumnRenamed("id", "number")
+        joined = child.join(parent, refers(child["room"], parent["number"], child["id"]), "left")
+        got = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(got) == 4000
+    matched = got["room"].isin(range(5))
+    assert got.loc[matched, "number"].eq(got.loc[matched, "room"]).all() and got.loc[~matched, "number"].isna().all()
+    assert got.loc[got["room"].isna(), "task"].value_counts().max() < 1000
