@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.words import ALNUM_BYTES, split_words, text_bytes, windows
+from roomledger.llm.words import ALNUM_BYTES, id_text, split_words, text_bytes, windows
 from roomledger.sources.tables import read_table
 
 #: Shortest passage, in words, that counts as copied.
@@ -147,19 +147,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_match: int = LEAST_M
     one pass over the documents each, so its size is bounded however it grows.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").filter("text is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // block_bytes) + 1
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id long, item_id {kind}, covered long, item_words long, tiles long"
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("text is not null")
+    schema = "doc_id string, item_id string, covered long, item_words long, tiles long"
+    docs = docs.select(id_text("doc_id"), "text").filter("text is not null")
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
         if rows:
             seeds = Seeds([(r["item_id"], tokens(r["text"])) for r in rows], least_match)
             found = found.union(docs.mapInPandas(_search(seeds, least_coverage), schema))
-    return found
+    return found.withColumns({"doc_id": F.col("doc_id").cast("long"), "item_id": F.col("item_id").cast(kind)})
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

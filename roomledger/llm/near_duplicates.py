@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from roomledger.config import run_folder
 from roomledger.llm.components import connected_components
-from roomledger.llm.words import mix, shingle_set
+from roomledger.llm.words import id_text, mix, shingle_set
 from roomledger.sources.tables import read_table
 
 BANDS, ROWS = 32, 8
@@ -194,10 +194,10 @@ def near_duplicate_groups(
     # Smaller sets can only be linked with equal ones.
     least = -(-percent // (100 - percent))
     sketches = _stored(
-        docs.mapInPandas(
+        docs.select(id_text("doc_id"), "text").mapInPandas(
             _sketch(shingle, least),
-            "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>",
-        ),
+            "doc_id string, n_shingles long, print_a long, print_b long, bands array<long>",
+        ).withColumn("doc_id", F.col("doc_id").cast("long")),
         f"{folder}/sketches",
     )
     prints = ["n_shingles", "print_a", "print_b"]

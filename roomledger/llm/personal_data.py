@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.config import run_folder
-from roomledger.llm.words import ALNUM_BYTES, split_words, text_bytes, windows
+from roomledger.llm.words import ALNUM_BYTES, id_text, split_words, text_bytes, windows
 from roomledger.sources.tables import read_table
 
 #: Kinds of spans in the order that parts spans with the same start.
@@ -122,7 +122,7 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 COUNTS = ["n_email", "n_ip", "n_card", "n_phone"]
 FOUND = (
-    "row long, doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
+    "row long, doc_id string, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
     "seen array<struct<start:int,kind:int,end:int,pattern:long,value:long>>"
 )
 
@@ -195,7 +195,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A NULL text is an empty one.
     """
     folder = run_folder(docs.sparkSession, "personal_data")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(id_text("doc_id"), "text")
     found = _stored(docs.mapInPandas(_find, FOUND), f"{folder}/found")
     place = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     base = F.transform(F.filter("seen", lambda s: s["kind"] < UNKNOWN), place)
@@ -209,7 +209,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         spans = spans.join(more, "row", "left").withColumn("spans", F.array_sort(both))
     kinds = F.array(*[F.lit(k) for k in KINDS])
     written = F.transform("spans", lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"]))
-    return spans.select("doc_id", *COUNTS, "base_sha256", F.array_join(written, ",").alias("spans"))
+    return spans.select(F.col("doc_id").cast("long").alias("doc_id"), *COUNTS, "base_sha256", F.array_join(written, ",").alias("spans"))
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.words import WORD_BYTES, byte_set, split_words, text_bytes, windows
+from roomledger.llm.words import WORD_BYTES, byte_set, id_text, split_words, text_bytes, windows
 from roomledger.sources.tables import read_table
 
 #: Documents on which costs and rejections are estimated.
@@ -177,11 +177,11 @@ def judge_documents(docs: DataFrame, rules: dict[str, Callable[[Document], bool]
     ``sample_docs`` documents at most. A NULL text is an empty one and is rejected as
     too short. One row is returned per input row.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(id_text("doc_id"), "text")
     texts = [r["text"] for r in docs.select("text").limit(sample_docs).collect()]
     ordered = [rules[name] for name in order_rules(measure(rules, texts))]
-    schema = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean"
-    return docs.mapInPandas(_judge(ordered), schema)
+    schema = "doc_id string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean"
+    return docs.mapInPandas(_judge(ordered), schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

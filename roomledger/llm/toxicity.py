@@ -164,8 +164,8 @@ def train(docs: DataFrame, labels: DataFrame, penalty: float = 10.0, train_docs:
     their id; only counts of the strongest features and those documents' feature
     numbers reach the driver. ``penalty`` weighs the score changes under identity
     swaps. NULL labels and texts are left out; a document labelled twice counts as
-    toxic if any label says so. Without both kinds of documents the model gives
-    every text the share of toxic ones.
+    toxic if any label says so. With one kind of documents only, every text scores as
+    that kind; where no feature tells the two kinds apart, every text scores below 0.5.
     """
     labels = (
         labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
@@ -205,6 +205,9 @@ def train(docs: DataFrame, labels: DataFrame, penalty: float = 10.0, train_docs:
     )
     chosen = strongest.toPandas()
     names = chosen["feature"].tolist()
+    if not names:
+        # Nothing tells the classes apart, so no text is more suspect than the others.
+        return Model(bias=float(np.log(toxic / (other + 1 + toxic))))
     # Features that tell the classes apart more sharply get their weight more cheaply.
     odds = (chosen["toxic"] + 0.5) / (toxic + 1) / ((chosen["other"] + 0.5) / (other + 1))
     scale = np.abs(np.log(odds.to_numpy(float)))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.config import run_folder
+from roomledger.llm.words import id_text
 from roomledger.sources.tables import read_table
 
 #: An archive is closed once it has this many bytes.
@@ -156,7 +157,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     first = pages.groupBy(payload.alias("_digest")).agg(F.min("page_id").alias("first"))
     jobs = pages.withColumn("_digest", payload).join(first, "_digest").select("page_id", "url", "html", "first")
     jobs = jobs.withColumn("first", F.when(F.col("page_id").isNotNull(), F.col("first")))
-    jobs.mapInPandas(_write(f"{folder}/archives", date, archive_bytes), "path string").write.parquet(
+    jobs.select(id_text("page_id"), "url", "html", id_text("first")).mapInPandas(_write(f"{folder}/archives", date, archive_bytes), "path string").write.parquet(
         f"{folder}/manifest"
     )
     return spark.read.parquet(f"{folder}/manifest")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Whitespace that separates words: space, and tab to carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
@@ -106,3 +108,8 @@ def shingle_set(text: str | None, n: int) -> np.ndarray:
     if not len(hashes):
         return hashes
     return np.unique(windows(hashes, min(n, len(hashes))) + np.uint64(min(n, len(hashes))))
+
+
+def id_text(name: str) -> Column:
+    """A whole-number id as text, to pass through pandas: it would round long ids that stand beside a NULL."""
+    return F.col(name).cast("long").cast("string").alias(name)

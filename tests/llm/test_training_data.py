@@ -97,6 +97,35 @@ def test_jobs_accept_empty_tables(spark):
         assert result.count() == 0
 
 
+def test_long_ids_stay_exact_beside_missing_ones(spark, scratch):
+    """One partition holds ids above 2^53, a NULL id, repeated rows and NULL texts."""
+    first = 2**60 + 1
+    item = "q0 q1 q2 q3 q4 q5 q6 q7"
+    rows = [(first + i, f"{item} {i}") for i in range(4)] + [(None, item), (None, None), (first, None), (first + 1, f"{item} 1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame([(first, item), (None, "q1 q2")], "item_id long, text string")
+    ids = sorted((r[0] for r in rows), key=str)
+    labels = docs.select("doc_id", F.lit(0).alias("toxic"))
+    for result in (
+        near_duplicates.near_duplicate_groups(docs), quality.judge_documents(docs), personal_data.find_personal_data(docs),
+        toxicity.drop_toxic(docs, labels), sharding.shard_documents(docs), mixing.mix_sizes(docs.withColumn("source", F.lit("a"))),
+    ):
+        assert sorted((r.doc_id for r in result.collect()), key=str) == ids
+    groups = near_duplicates.near_duplicate_groups(docs, 3, 50).filter("doc_id is not null").collect()
+    assert {r.component_id for r in groups} == {first}
+    leaks = {(r.doc_id, r.item_id) for r in contamination.find_leaks(docs, bench).collect()}
+    assert leaks == {(d, i) for d, text in rows if text for i in (first, None)}
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.col("text").alias("html"))
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    assert sorted((r.page_id for r in warc.archived_pages(spark, scratch).collect()), key=str) == ids
+
+
+def test_labels_that_nothing_explains_reject_no_document(spark):
+    docs = docs_of(spark, ["the same words"] * 40)
+    labels = spark.range(40).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    assert toxicity.drop_toxic(docs, labels).count() == 40
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = [f"q{i}" for i in range(20)]
     moved = " ".join(["noise", *item[10:], "between", *item[:10], "end"])
