@@ -65,6 +65,13 @@ def _splitters(keyed: DataFrame, weight: float, salt: int) -> np.ndarray:
     return np.unique(drawn["key"].to_numpy(np.int64)[ends])
 
 
+def _range_sums(keyed: DataFrame, bounds: np.ndarray) -> tuple[DataFrame, pd.DataFrame]:
+    """The rows with their ``range`` between ``bounds``, and the bytes and rows of each range."""
+    ranged = keyed.withColumn("range", range_of(bounds, F.col("key")))
+    sums = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    return ranged, sums.toPandas().sort_values("range")
+
+
 def plan_shards(keyed: DataFrame, shards: int) -> tuple[np.ndarray, pd.DataFrame]:
     """Range bounds over ``keyed (doc_id, key, size)`` and each range's shard and first slot.
 
@@ -74,10 +81,8 @@ def plan_shards(keyed: DataFrame, shards: int) -> tuple[np.ndarray, pd.DataFrame
     total = keyed.agg(F.sum("size")).first()[0] or 0
     weight = max(1.0, min(total / (shards * RANGES), RANGE_BYTES))
     bounds = _splitters(keyed, weight, 0)
+    ranged, sums = _range_sums(keyed, bounds)
     for salt in range(1, 6):
-        ranged = keyed.withColumn("range", range_of(bounds, F.col("key")))
-        sums = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-        sums = sums.toPandas().sort_values("range")
         over = sums.loc[(sums["bytes"] > 2 * weight) & (sums["rows"] > 1), "range"].tolist()
         more = np.zeros(0, np.int64)
         if over:
@@ -87,6 +92,7 @@ def plan_shards(keyed: DataFrame, shards: int) -> tuple[np.ndarray, pd.DataFrame
         if not len(more):
             break
         bounds = np.union1d(bounds, more)
+        ranged, sums = _range_sums(keyed, bounds)
     before = sums["bytes"].cumsum() - sums["bytes"]
     middle = (before + sums["bytes"] / 2) / max(total, 1)
     sums["shard"] = np.minimum((middle * shards).astype(int), shards - 1)

@@ -167,6 +167,17 @@ def test_shards_are_even_and_gapless(spark):
         assert sorted(slots) == list(range(len(slots)))
 
 
+def test_very_long_documents_among_short_ones_keep_every_row(spark):
+    rng = random.Random(2)
+    rows = [(i, f"short {i} " * rng.randrange(1, 9)) for i in range(20_000)]
+    for i in range(90):
+        rows += [(50_000 + i, f"long {i} " * rng.randrange(2_000, 6_000))] * (3 if i % 3 == 0 else 1)
+    got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string")).drop("text").toPandas()
+    assert sorted(got["doc_id"]) == sorted(i for i, _ in rows)
+    for _, slots in got.groupby("shard")["slot"]:
+        assert sorted(slots) == list(range(len(slots)))
+
+
 def test_toxicity_on_held_out_labels(spark):
     base = data_dir("sf0.1")
     scored = toxicity.score_documents(spark, base).filter("held_out")
