@@ -16,6 +16,7 @@ The steps, each a Spark stage whose result is written to shared storage:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,10 @@ from roomledger.llm.components import connected_components
 from roomledger.llm.words import id_text, mix, shingle_set
 from roomledger.sources.tables import read_table
 
-BANDS, ROWS = 32, 8
-SLOTS = BANDS * ROWS
+#: Values of a signature, more only where low thresholds need them.
+SLOTS = 256
+#: Linked sets that share no band, at most, at the threshold itself.
+MOST_MISSED = 1e-4
 #: Shingles of the texts sketched together, which bounds the arrays of a task.
 CHUNK = 40_000
 #: Weight of one block of a candidate group: shingles, plus DOC_WEIGHT for each document.
@@ -42,6 +45,20 @@ _SALT = np.uint64(0xD1B54A32D192ED03)
 _EMPTY = np.uint64(2**64 - 1)
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Bands, and signature values in each, that let sets with an overlap of ``percent`` meet.
+
+    Longer bands bring fewer unlike sets together, so they are as long as
+    ``SLOTS`` and ``MOST_MISSED`` allow.
+    """
+    for rows in range(SLOTS, 0, -1):
+        alike = (percent / 100) ** rows
+        bands = math.ceil(math.log(MOST_MISSED) / math.log1p(-alike)) if alike > 1e-9 else SLOTS + 1
+        if bands * rows <= SLOTS:
+            return SLOTS // rows, rows
+    return bands, 1
+
+
 def signatures(elements: np.ndarray, owner: np.ndarray, n_sets: int, slots: int = SLOTS) -> np.ndarray:
     """SuperMinHash signature of each set, one row of ``slots`` values per set.
 
@@ -72,16 +89,16 @@ def signatures(elements: np.ndarray, owner: np.ndarray, n_sets: int, slots: int
     return best.reshape(n_sets, slots)
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One key per band of consecutive signature values, different in each band."""
-    parts = signature.reshape(len(signature), BANDS, ROWS)
-    keys = np.broadcast_to(mix(np.arange(1, BANDS + 1, dtype=np.uint64)), parts.shape[:2])
-    for k in range(ROWS):
+def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One key per band of ``rows`` consecutive signature values, different in each band."""
+    parts = signature.reshape(len(signature), bands, rows)
+    keys = np.broadcast_to(mix(np.arange(1, bands + 1, dtype=np.uint64)), parts.shape[:2])
+    for k in range(rows):
         keys = mix(keys * _STEP + parts[:, :, k])
     return keys.view(np.int64)
 
 
-def _sketch(shingle: int, least: int):
+def _sketch(shingle: int, least: int, n_bands: int, rows: int):
     """Task that turns texts into set size, set fingerprint and band keys."""
 
     def chunk(ids: list, sets: list[np.ndarray]) -> pd.DataFrame:
@@ -89,7 +106,8 @@ def _sketch(shingle: int, least: int):
         bands: list = [None] * len(sets)
         if wanted:
             owner = np.repeat(np.arange(len(wanted)), [len(sets[i]) for i in wanted])
-            keys = band_keys(signatures(np.concatenate([sets[i] for i in wanted]), owner, len(wanted)))
+            elements = np.concatenate([sets[i] for i in wanted])
+            keys = band_keys(signatures(elements, owner, len(wanted), n_bands * rows), n_bands, rows)
             for i, k in zip(wanted, keys):
                 bands[i] = k
         marks = [(int(s.sum()), int(mix(s ^ _SALT).sum())) if len(s) else (0, 0) for s in sets]
@@ -186,7 +204,8 @@ def near_duplicate_groups(
     (it is that document). A text that is NULL or has no words is linked with
     nothing. Rows that repeat a ``doc_id`` belong to one document and share its
     group. Rows without a ``doc_id`` cannot be linked: they have no component and
-    are kept. Any two linked sets share a band with probability above 0.9999.
+    are kept. Any two linked sets share a band with probability above 0.9999,
+    those just at the threshold too.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near_duplicates")
@@ -195,7 +214,7 @@ def near_duplicate_groups(
     least = -(-percent // (100 - percent))
     sketches = _stored(
         docs.select(id_text("doc_id"), "text").mapInPandas(
-            _sketch(shingle, least),
+            _sketch(shingle, least, *banding(percent)),
             "doc_id string, n_shingles long, print_a long, print_b long, bands array<long>",
         ).withColumn("doc_id", F.col("doc_id").cast("long")),
         f"{folder}/sketches",

@@ -82,6 +82,16 @@ def test_superminhash_estimates_overlap():
     assert abs((signature[0] == signature[1]).mean() - 0.5) < 0.1
 
 
+def test_pairs_just_at_the_threshold_are_found(spark):
+    """Every pair has 80 of 100 words in common."""
+    rows = []
+    for i in range(6_000):
+        words = [f"{i}x{k}" for k in range(100)]
+        rows += [(2 * i, " ".join(words[:90])), (2 * i + 1, " ".join(words[:80] + words[90:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates.near_duplicate_groups(docs, 1, 80).filter("kept").count() == 6_000
+
+
 def test_jobs_accept_empty_tables(spark):
     empty = docs_of(spark, [])
     none = spark.createDataFrame([], "item_id long, text string")
