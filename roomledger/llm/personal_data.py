@@ -4,13 +4,15 @@ E-mail and IP addresses, payment cards and phone numbers are found by format. Th
 also seed a search for identifiers of unknown format. The two words before a
 known identifier make a lexical pattern. A pattern is trusted as far as what
 follows it, anywhere in the corpus, is known to be personal; an unknown identifier is
-trusted as far as the best pattern before it. Some rounds of this on the graph of patterns
-and identifiers, and the identifiers that are trusted by then join the spans.
+trusted as far as the best pattern before it. After some rounds of this on the graph of
+patterns and identifiers, the identifiers that are trusted by then make patterns in their
+turn. When these bring in no new ones, the trusted identifiers join the spans.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -27,7 +29,7 @@ from roomledger.sources.tables import read_table
 
 #: Kinds of spans in the order that parts spans with the same start.
 KINDS = ["email", "ip", "card", "phone", "identifier"]
-#: Rounds of scoring, different known identifiers a pattern needs, and the trust that counts.
+#: Rounds of scoring after new patterns, different trusted identifiers a pattern needs, and the trust that counts.
 ROUNDS, LEAST_SEEDS, LEAST_TRUST = 3, 5, 0.5
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -147,42 +149,62 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _times(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each of the ``patterns`` stands before a word: ``pattern, times``."""
+    blocks, times = patterns.count() // PATTERN_BLOCK + 1, None
+    for block in range(blocks):
+        rows = patterns.filter(F.pmod("pattern", F.lit(blocks)) == block).toPandas()
+        if len(rows):
+            count = _count_patterns(np.sort(rows["pattern"].to_numpy(np.int64)))
+            part = docs.select("text").mapInPandas(count, "pattern long, times long")
+            times = part if times is None else times.union(part)
+    return times.groupBy("pattern").agg(F.sum("times").alias("times"))
+
+
 def _trusted(docs: DataFrame, found: DataFrame, folder: str) -> DataFrame | None:
-    """``value`` of the unknown identifiers that the patterns before them give away."""
+    """``value`` of the unknown identifiers that the patterns before them give away.
+
+    Identifiers found this way bring in further patterns, until no pattern is new.
+    """
     spark = docs.sparkSession
     seen = found.select(F.explode("seen").alias("s")).select("s.pattern", "s.value", "s.kind")
     edges = seen.filter("pattern is not null").groupBy("pattern", "value").agg(
         F.min("kind").alias("kind"), F.count("*").alias("n")
     )
     edges = _stored(edges, f"{folder}/edges")
-    useful = edges.groupBy("pattern").agg(
-        F.count_if(F.col("kind") < UNKNOWN).alias("seeds"), F.count_if(F.col("kind") == UNKNOWN).alias("unknown")
-    )
-    useful = _stored(useful.filter((F.col("seeds") >= LEAST_SEEDS) & (F.col("unknown") > 0)), f"{folder}/patterns")
-    patterns = useful.count()
-    if not patterns:
-        return None
-    blocks, times = patterns // PATTERN_BLOCK + 1, None
-    for block in range(blocks):
-        rows = useful.filter(F.pmod("pattern", F.lit(blocks)) == block).select("pattern").toPandas()
-        if len(rows):
-            count = _count_patterns(np.sort(rows["pattern"].to_numpy(np.int64)))
-            part = docs.select("text").mapInPandas(count, "pattern long, times long")
-            times = part if times is None else times.union(part)
-    times = times.groupBy("pattern").agg(F.sum("times").alias("times"))
-    graph = _stored(edges.join(times, "pattern"), f"{folder}/graph")
-    known = F.when(F.col("kind") < UNKNOWN, 1.0)
-    values = graph.select("value", F.coalesce(known, F.lit(0.0)).alias("trust")).distinct()
-    for step in range(ROUNDS):
-        # A pattern is as good as the share of what follows it that is trusted.
-        scored = graph.join(values, "value").groupBy("pattern").agg(
-            (F.sum(F.col("n") * F.col("trust")) / F.greatest(F.first("times"), F.sum("n"))).alias("worth")
+    is_known = F.col("kind") < UNKNOWN
+    graph = trusted = None
+    for generation in itertools.count():
+        seeds = edges.withColumn("seed", is_known)
+        if trusted is not None:
+            seeds = edges.join(trusted.select("value", F.lit(True).alias("found")), "value", "left")
+            seeds = seeds.withColumn("seed", is_known | F.col("found").isNotNull())
+        useful = seeds.groupBy("pattern").agg(
+            F.count_if("seed").alias("seeds"), F.count_if(~is_known).alias("unknown")
         )
-        trust = F.coalesce(known, F.when(F.col("worth") >= LEAST_TRUST, F.col("worth")), F.lit(0.0))
-        values = graph.join(scored, "pattern").groupBy("value").agg(F.max(trust).alias("trust"))
-        values = _stored(values, f"{folder}/values={step}")
-    unknown = graph.filter(F.col("kind") == UNKNOWN).select("value").distinct()
-    return values.filter(F.col("trust") >= LEAST_TRUST).join(unknown, "value").select("value")
+        useful = useful.filter((F.col("seeds") >= LEAST_SEEDS) & (F.col("unknown") > 0)).select("pattern")
+        if graph is not None:
+            useful = useful.join(graph.select("pattern").distinct(), "pattern", "left_anti")
+        useful = _stored(useful, f"{folder}/patterns={generation}")
+        if useful.isEmpty():
+            return None if trusted is None else trusted.select("value")
+        edges.join(_times(docs, useful), "pattern").write.parquet(f"{folder}/graph/generation={generation}")
+        graph = spark.read.parquet(f"{folder}/graph")
+        known = F.when(is_known, 1.0)
+        values = graph.groupBy("value").agg(F.max(F.coalesce(known, F.lit(0.0))).alias("trust"))
+        if trusted is not None:
+            before = trusted.withColumnRenamed("trust", "before")
+            values = values.join(before, "value", "left").select("value", F.greatest("trust", "before").alias("trust"))
+        for step in range(ROUNDS):
+            # A pattern is as good as the share of what follows it that is trusted.
+            scored = graph.join(values, "value").groupBy("pattern").agg(
+                (F.sum(F.col("n") * F.col("trust")) / F.greatest(F.first("times"), F.sum("n"))).alias("worth")
+            )
+            trust = F.coalesce(known, F.when(F.col("worth") >= LEAST_TRUST, F.col("worth")), F.lit(0.0))
+            values = graph.join(scored, "pattern").groupBy("value").agg(F.max(trust).alias("trust"))
+            values = _stored(values, f"{folder}/values={generation}-{step}")
+        unknown = graph.filter(~is_known).select("value").distinct()
+        trusted = values.filter(F.col("trust") >= LEAST_TRUST).join(unknown, "value")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -332,3 +332,12 @@ def test_context_gives_away_unknown_identifiers(spark):
     texts += ["please contact member ZX-48151 today", "the part number AB-12345 fits", "of the ZX-99999"]
     got = personal_data.find_personal_data(docs_of(spark, texts)).orderBy("doc_id").collect()
     assert [r.spans for r in got[30:]] == ["identifier:22:30", "", ""]
+
+
+def test_identifiers_found_by_context_lead_to_further_patterns(spark):
+    """The member codes, account numbers and addresses are invented."""
+    texts = [f"please contact member u{i}@mail.example.com today" for i in range(30)]
+    texts += [f"{before} ZX-4815{i} today" for i in range(8) for before in ("please contact member", "see account number")]
+    texts += ["see account number QQ-77123 today", "the part number AB-12345 fits"]
+    got = personal_data.find_personal_data(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r.spans for r in got[-2:]] == ["identifier:19:27", ""]
