@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from roomledger.config import run_folder
 from roomledger.llm.components import connected_components
+from roomledger.llm.rows import stored_rows, without_rows
 from roomledger.llm.words import id_text, mix, shingle_set
 from roomledger.sources.tables import read_table
 
@@ -277,11 +278,20 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that a near-duplicate of smaller ``doc_id`` stands for."""
-    groups = near_duplicate_groups(docs, shingle, percent)
-    return docs.join(groups.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(
-        *docs.columns
-    )
+    """One document of each group of near-duplicates: that of the smallest ``doc_id``.
+
+    Rows with a missing or repeated ``doc_id`` are documents of their own, so of equal
+    ones only one stays. A document with an id is kept before one without.
+    """
+    folder = run_folder(docs.sparkSession, "near_duplicates")
+    rows = stored_rows(docs, folder)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, percent)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    groups = _stored(groups, f"{folder}/groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = groups.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    dropped = groups.select("_row").join(kept, "_row", "left_anti")
+    return without_rows(rows, dropped, folder).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -149,6 +149,17 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert sorted(r.doc_id for r in left.collect()) == [0, 1, 3, 6]
 
 
+def test_rows_with_missing_or_repeated_ids_are_judged_one_by_one(spark):
+    item, clean, other = "q0 q1 q2 q3 q4 q5 q6", "nothing of the kind in here", "some other text stands in this one"
+    rows = [(None, item), (1, item), (1, clean), (None, clean), (2, clean), (2, clean), (None, other), (None, other), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    listed = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert listed(contamination.drop_leaks(docs, bench)) == sorted((r for r in rows if r[1] != item), key=str)
+    left = [(1, item), (1, clean), (None, other), (None, None)]
+    assert listed(near_duplicates.drop_near_duplicates(docs)) == sorted(left, key=str)
+
+
 def test_targets_stop_at_three_times_the_size():
     assert mixing.share_targets([100, 1, 99], [1, 2, 3]) == pytest.approx([49.25, 3, 147.75])
     assert mixing.share_targets([0, 0], [1, 2]) == [0, 0]
