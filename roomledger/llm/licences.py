@@ -1,13 +1,15 @@
 """Licence notices in texts, found by the Dice coefficient over word bigrams.
 
-Each line of a text, and the text as a whole, is compared with every template whose
-size allows the wanted likeness at all. Texts without any of the templates' telling
+Each line of a text, the text as a whole, and every run of as many words as a template
+has, across line breaks, is compared with every template whose size allows the wanted
+likeness at all. Texts without any of the templates' telling
 word pairs are passed over first, which loses no notice.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +61,9 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     ``line`` counts from 0; -1 stands for the whole text of several lines. Each passage
     is returned with the template most like it, the first listed if two are equally so,
-    when their Dice coefficient is ``least_dice`` or more. Texts that are NULL or have
+    when their Dice coefficient is ``least_dice`` or more. A notice among other words is
+    returned with the line it starts in, unless it touches a passage already returned;
+    of runs of words that overlap, the one most like a template counts. Texts that are NULL or have
     fewer than two words hold no notice. Repeated rows give repeated results.
     """
     spark = docs.sparkSession
@@ -84,20 +88,74 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
         min(sizes) / reach - 2, max(sizes) * reach * 2 + 2
     )
     best = _most_alike(known, reach)
+    texts = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+        normalised(F.col("text")).alias("text"),
+    ).filter(F.col("text").rlike(telling))
+    passages = texts.select("row", "doc_id", F.explode(
+        F.filter(F.concat(each, F.coalesce(whole, F.array().cast("array<struct<line:int,passage:string>>"))), fitting)
+    ).alias("part")).filter(F.col("part.passage").rlike(telling))
+    passages = passages.select(
+        "row", "doc_id", "part.line", F.col("part.line").alias("last"), F.lit(-1).alias("start"), F.lit(-1).alias("end"),
+        "part.passage",
+    )
+    lengths = sorted({len(normalised_words(text)) for _, text in templates} - {0, 1})
+    # As a generator, so that the pairs are made once and not again in every comparison.
+    found = (
+        passages.union(_runs(texts, telling, lengths))
+        .select("row", "doc_id", "line", "last", "start", "end", F.explode(F.array(word_bigrams(F.col("passage")))).alias("pairs"))
+        .select("row", "doc_id", "line", "last", "start", "end", F.inline(F.filter(F.array(best), lambda b: b["dice"] >= least_dice)))
+    )
+    hit = F.struct((F.col("start") >= 0).alias("run"), (-F.col("dice")).alias("unlike"), "start", "end", "line", "last", "licence", "dice")
     return (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), normalised(F.col("text")).alias("text"))
-        .filter(F.col("text").rlike(telling))
-        .select("doc_id", F.explode(
-            F.filter(F.concat(each, F.coalesce(whole, F.array().cast("array<struct<line:int,passage:string>>"))), fitting)
-        ).alias("part"))
-        .filter(F.col("part.passage").rlike(telling))
-        .select("doc_id", "part.line", word_bigrams(F.col("part.passage")).alias("pairs"))
-        # As a generator, so that the pairs are made once and not again in every comparison.
-        .select("doc_id", "line", F.inline(F.filter(F.array(best), lambda b: b["dice"] >= least_dice)))
-        .select("doc_id", "line", "licence", "dice")
+        found.groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(hit)).alias("hits"))
+        .select("doc_id", F.explode(F.aggregate("hits", F.slice("hits", 1, 0), _add_apart)).alias("hit"))
+        .select("doc_id", "hit.line", "hit.licence", "hit.dice")
     )
 
 
+def normalised_words(text: str) -> list[str]:
+    """Words of a template, as ``normalised`` parts them."""
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def _runs(texts: DataFrame, telling: str, lengths: list[int]) -> DataFrame:
+    """Every run of one of the ``lengths`` in words that holds a telling pair."""
+    words = F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.transform(
+        F.filter(F.split(line, " "), lambda w: w != ""), lambda w: F.struct(i.alias("line"), w.alias("word")))))
+    word = lambda i: F.get("words", i)["word"]
+    pair_at = lambda i: F.concat(word(i), F.lit(" "), word(i + 1)).rlike(telling)
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def of_length(n: int, i: Column) -> Column:
+        low, high = F.greatest(i - n + 2, F.lit(0)), F.least(i, F.size("words") - n)
+        span = lambda s: F.struct(s.alias("start"), (s + n).alias("end"))
+        return F.when(low <= high, F.transform(F.sequence(low, high), span)).otherwise(none)
+
+    around = lambda i: F.concat(*[of_length(n, i) for n in lengths])
+    run = lambda s: F.struct(
+        F.get("words", s["start"])["line"].alias("line"), F.get("words", s["end"] - 1)["line"].alias("last"),
+        s["start"].alias("start"), s["end"].alias("end"),
+        F.array_join(F.slice("words", s["start"] + 1, s["end"] - s["start"])["word"], " ").alias("passage"),
+    )
+    # Generators again, so that the words are parted once.
+    return (
+        texts.select("row", "doc_id", F.explode(F.array(words)).alias("words")).filter(F.size("words") > 1)
+        .select("row", "doc_id", "words", F.explode(F.array(
+            F.filter(F.sequence(F.lit(0), F.size("words") - 2), pair_at))).alias("at"))
+        .select("row", "doc_id", F.explode(F.transform(F.array_distinct(F.flatten(F.transform("at", around))), run)).alias("run"))
+        .select("row", "doc_id", "run.*")
+    )
+
+
+def _add_apart(kept: Column, hit: Column) -> Column:
+    """``kept`` with ``hit``, unless that is a run of words that touches one of them."""
+    touches = lambda k: F.when(
+        k["run"], (k["start"] < hit["end"]) & (hit["start"] < k["end"])
+    ).otherwise((k["line"] == -1) | k["line"].between(hit["line"], hit["last"]))
+    return F.when(hit["run"] & F.exists(kept, touches), kept).otherwise(F.concat(kept, F.array(hit)))
+
+
 def _telling_pairs(templates: list[list[str]], reach: float) -> str:
     """Pattern that occurs in every passage enough like one of the ``templates``.
 

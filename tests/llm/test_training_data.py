@@ -290,8 +290,20 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.line, r.licence) for r in got] == [(3, 1, "MIT"), (4, 0, "CC-BY-NC-4.0")]
 
 
+def test_licence_notices_among_other_words(spark):
+    texts = [
+        "This file is released under the MIT License, see LICENSE for details",
+        "Notes.\nAll of this work is licensed under the GNU General\nPublic License, version 3. It comes as it is.\nEnd",
+        "One part is released under the MIT License. Another is licensed under CC BY-SA 4.0. The rest is not.",
+    ]
+    got = licences.scan_licences(docs_of(spark, texts)).collect()
+    assert sorted((r.doc_id, r.line, r.licence) for r in got) == [
+        (0, 0, "MIT"), (1, 1, "GPL-3.0"), (2, 0, "CC-BY-SA-4.0"), (2, 0, "MIT")]
+
+
 def test_licence_notices_equal_all_comparisons(spark):
     """Notices with words left out, added or broken over lines, against every template."""
+    lengths = {len(re.findall(r"[^\W_]+", t)) for _, t in licences.TEMPLATES}
     rng = random.Random(4)
     pairs = lambda text: set(itertools.pairwise(re.findall(r"[^\W_]+", text.lower())))
     texts = []
@@ -301,6 +313,23 @@ def test_licence_notices_equal_all_comparisons(spark):
             words.insert(rng.randrange(len(words) + 1), rng.choice(["a", "work", "licensed"]))
         texts.append(rng.choice([" ", " ", "\n"]).join(w for w in words if rng.random() < 0.95))
     want = set()
+
+    def most_alike(passage):
+        mine = pairs(passage)
+        alike = [2 * len(mine & pairs(t)) / (len(mine) + len(pairs(t))) for _, t in licences.TEMPLATES]
+        return max(alike), licences.TEMPLATES[alike.index(max(alike))][0]
+
+    def runs(text):
+        """Runs of words like a template, the most alike first, none overlapping another."""
+        words = [(w, n) for n, line in enumerate(text.split("\n")) for w in re.findall(r"[^\W_]+", line)]
+        spans = [(s, s + n) for n in lengths for s in range(len(words) - n + 1)]
+        scored = [(*most_alike(" ".join(w for w, _ in words[s:e])), s, e) for s, e in spans]
+        taken = []
+        for dice, name, s, e in sorted(scored, key=lambda x: (-x[0], x[2], x[3])):
+            if dice >= licences.LEAST_DICE and all(e <= a or b <= s for a, b in taken):
+                taken.append((s, e))
+                yield words[s][1], words[e - 1][1], name, dice
+
     for i, text in enumerate(texts):
         passages = [*enumerate(text.split("\n")), *([(-1, text)] if "\n" in text else [])]
         for line, passage in passages:
@@ -308,6 +337,8 @@ def test_licence_notices_equal_all_comparisons(spark):
             alike = [2 * len(mine & pairs(t)) / (len(mine) + len(pairs(t))) for _, t in licences.TEMPLATES]
             if max(alike) >= licences.LEAST_DICE:
                 want.add((i, line, licences.TEMPLATES[alike.index(max(alike))][0], round(max(alike), 9)))
+        if not any(w[0] == i for w in want):
+            want.update((i, line, name, round(dice, 9)) for line, _, name, dice in runs(text))
     got = licences.scan_licences(docs_of(spark, texts)).collect()
     assert len(want) > 100 and any(line == -1 for _, line, _, _ in want)
     assert sorted((r.doc_id, r.line, r.licence, round(r.dice, 9)) for r in got) == sorted(want)
