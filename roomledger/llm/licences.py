@@ -14,6 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.llm.licence_texts import TEXTS
 from roomledger.sources.tables import read_table
 
 #: Dice coefficient from which a passage counts as a licence's notice.
@@ -55,7 +56,7 @@ def word_bigrams(passage: Column) -> Column:
     return F.array_distinct(F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))))
 
 
-def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
+def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES + TEXTS,
                   least_dice: float = LEAST_DICE) -> DataFrame:
     """Licence notices in ``docs (doc_id, text)``: ``doc_id, line, licence, dice``.
 
@@ -99,11 +100,18 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
         "row", "doc_id", "part.line", F.col("part.line").alias("last"), F.lit(-1).alias("start"), F.lit(-1).alias("end"),
         "part.passage",
     )
-    lengths = sorted({len(normalised_words(text)) for _, text in templates} - {0, 1})
+    # Notices and whole licences are too different in size to be alike, so each have their own telling pairs.
+    groups: list[list[tuple[int, list[str]]]] = []
+    for n, pairs in sorted((len(normalised_words(templates[r["place"]][1])), r["pairs"]) for r in known):
+        if not groups or n > groups[-1][-1][0] * reach * reach:
+            groups.append([])
+        groups[-1].append((n, pairs))
+    for group in groups:
+        lengths = sorted({n for n, _ in group})
+        passages = passages.union(_runs(texts, _telling_pairs([pairs for _, pairs in group], reach), lengths))
     # As a generator, so that the pairs are made once and not again in every comparison.
     found = (
-        passages.union(_runs(texts, telling, lengths))
-        .select("row", "doc_id", "line", "last", "start", "end", F.explode(F.array(word_bigrams(F.col("passage")))).alias("pairs"))
+        passages.select("row", "doc_id", "line", "last", "start", "end", F.explode(F.array(word_bigrams(F.col("passage")))).alias("pairs"))
         .select("row", "doc_id", "line", "last", "start", "end", F.inline(F.filter(F.array(best), lambda b: b["dice"] >= least_dice)))
     )
     hit = F.struct((F.col("start") >= 0).alias("run"), (-F.col("dice")).alias("unlike"), "start", "end", "line", "last", "licence", "dice")
@@ -140,7 +148,7 @@ def _runs(texts: DataFrame, telling: str, lengths: list[int]) -> DataFrame:
     )
     # Generators again, so that the words are parted once.
     return (
-        texts.select("row", "doc_id", F.explode(F.array(words)).alias("words")).filter(F.size("words") > 1)
+        texts.filter(F.col("text").rlike(telling)).select("row", "doc_id", F.explode(F.array(words)).alias("words")).filter(F.size("words") > 1)
         .select("row", "doc_id", "words", F.explode(F.array(
             F.filter(F.sequence(F.lit(0), F.size("words") - 2), pair_at))).alias("at"))
         .select("row", "doc_id", F.explode(F.transform(F.array_distinct(F.flatten(F.transform("at", around))), run)).alias("run"))

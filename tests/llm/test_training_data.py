@@ -301,6 +301,12 @@ def test_licence_notices_among_other_words(spark):
         (0, 0, "MIT"), (1, 1, "GPL-3.0"), (2, 0, "CC-BY-SA-4.0"), (2, 0, "MIT")]
 
 
+def test_licence_texts_inside_documents(spark):
+    texts = ["Some code.\n\n" + text.replace(", ", ",\n") + "\n" + "and words after it " * 60 for _, text in licences.TEXTS]
+    got = licences.scan_licences(docs_of(spark, texts)).collect()
+    assert {(i, name) for i, (name, _) in enumerate(licences.TEXTS)} <= {(r.doc_id, r.licence) for r in got}
+
+
 def test_licence_notices_equal_all_comparisons(spark):
     """Notices with words left out, added or broken over lines, against every template."""
     lengths = {len(re.findall(r"[^\W_]+", t)) for _, t in licences.TEMPLATES}
@@ -339,7 +345,7 @@ def test_licence_notices_equal_all_comparisons(spark):
                 want.add((i, line, licences.TEMPLATES[alike.index(max(alike))][0], round(max(alike), 9)))
         if not any(w[0] == i for w in want):
             want.update((i, line, name, round(dice, 9)) for line, _, name, dice in runs(text))
-    got = licences.scan_licences(docs_of(spark, texts)).collect()
+    got = licences.scan_licences(docs_of(spark, texts), licences.TEMPLATES).collect()
     assert len(want) > 100 and any(line == -1 for _, line, _, _ in want)
     assert sorted((r.doc_id, r.line, r.licence, round(r.dice, 9)) for r in got) == sorted(want)
 
