@@ -8,6 +8,7 @@ word pairs are passed over first, which loses no notice.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 
@@ -174,7 +175,12 @@ def _telling_pairs(templates: list[list[str]], reach: float) -> str:
     for pairs in templates:
         needed = max(1, math.ceil(len(pairs) / reach))
         chosen.update(sorted(pairs, key=lambda p: (-len(p), p))[: len(pairs) - needed + 1])
-    return "(?:^|[ \n])(?:" + "|".join(p.replace(" ", "[ \n]+") for p in sorted(chosen)) + ")"
+    # By first letter, so that most words are passed over after a few comparisons.
+    starts = [
+        first + "(?:" + "|".join(p[1:].replace(" ", "[ \n]+") for p in same) + ")"
+        for first, same in itertools.groupby(sorted(chosen), key=lambda p: p[0])
+    ]
+    return "(?:^|[ \n])(?:" + "|".join(starts) + ")"
 
 
 def _most_alike(known: list, reach: float) -> Column:
