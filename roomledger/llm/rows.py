@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Keys up to this number (about 100 MB) are sent to every task rather than shuffling the texts.
 BROADCAST_KEYS = 4_000_000
 
 
+def held_out() -> Column:
+    """True for one document in five, by a checksum of its ``doc_id``: labels of these are never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def stored_rows(docs: DataFrame, folder: str) -> DataFrame:
     """The rows with ``_row``, a number that no other row has.
 

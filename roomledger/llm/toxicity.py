@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.llm.rows import held_out
 from roomledger.sources.tables import read_table
 
 #: The fit uses about this many labelled documents at most, drawn by a hash of their id.
@@ -233,11 +234,6 @@ def train(docs: DataFrame, labels: DataFrame, penalty: float = 10.0, train_docs:
     return Model(bias, dict(zip(names, weights.tolist())))
 
 
-def _held_out():
-    """One document in five, by a checksum of its id, is never learnt from."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-
-
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document: ``doc_id, held_out, score, predicted``.
 
@@ -245,14 +241,14 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     never saw; accuracy is to be measured there. A NULL text scores as an empty one.
     """
     docs = read_table(spark, sf_dir, "documents")
-    labels = read_table(spark, sf_dir, "labels").filter(~_held_out())
+    labels = read_table(spark, sf_dir, "labels").filter(~held_out())
     model = train(docs, labels)
     return docs.select(
-        "doc_id", _held_out().alias("held_out"), model.column("text").alias("score")
+        "doc_id", held_out().alias("held_out"), model.column("text").alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that a classifier fitted on ``labels`` scores below 0.5."""
-    model = train(docs, labels.filter(~_held_out()))
+    model = train(docs, labels.filter(~held_out()))
     return docs.filter(model.column("text") < 0.5)
