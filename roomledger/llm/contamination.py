@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.config import run_folder
-from roomledger.llm.rows import stored_rows, without_rows
+from roomledger.llm.rows import keyed_rows, without_rows
 from roomledger.llm.words import ALNUM_BYTES, id_text, split_words, text_bytes, windows
 from roomledger.sources.tables import read_table
 
@@ -165,12 +165,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_match: int = LEAST_M
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, each judged by its own text whatever its ``doc_id``."""
+    """The documents that contain no benchmark item, each judged by its own text whatever its ``doc_id``.
+
+    NULL and empty texts contain none and stay.
+    """
     folder = run_folder(docs.sparkSession, "contamination")
-    rows = stored_rows(docs, folder)
-    leaked = find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    leaked = leaked.select(F.col("doc_id").alias("_row")).distinct()
-    return without_rows(rows, leaked, folder).select(*docs.columns)
+    rows, key = keyed_rows(docs, folder)
+    leaked = find_leaks(rows.select(F.col(key).alias("doc_id"), "text"), benchmark)
+    leaked = leaked.select(F.col("doc_id").alias(key)).distinct()
+    return without_rows(rows, key, leaked, folder).select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

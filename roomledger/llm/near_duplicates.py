@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from roomledger.config import run_folder
 from roomledger.llm.components import connected_components
-from roomledger.llm.rows import stored_rows, without_rows
+from roomledger.llm.rows import keyed_rows, without_rows
 from roomledger.llm.words import id_text, mix, shingle_set
 from roomledger.sources.tables import read_table
 
@@ -34,7 +34,7 @@ from roomledger.sources.tables import read_table
 SLOTS = 256
 #: Linked sets that share no band, at most, at the threshold itself.
 MOST_MISSED = 1e-4
-#: Shingles of the texts sketched together, which bounds the arrays of a task.
+#: Shingles sketched together, which bounds the arrays of a task.
 CHUNK = 40_000
 #: Weight of one block of a candidate group: shingles, plus DOC_WEIGHT for each document.
 BLOCK_WEIGHT, DOC_WEIGHT = 100_000, 100
@@ -66,8 +66,19 @@ def signatures(elements: np.ndarray, owner: np.ndarray, n_sets: int, slots: int
     Every element ranks the slots by its own random permutation and offers
     rank + random fraction to each; a slot keeps the least offer. Offers of a
     later rank are always greater, so a set is finished as soon as all of its
-    slots have one, after very few ranks for large sets.
+    slots have one, after very few ranks for large sets. The elements, in order of
+    ``owner``, are taken ``CHUNK`` at a time: the least offer of a set is that of its parts.
     """
+    best = np.full((n_sets, slots), _EMPTY, np.uint64)
+    for start in range(0, len(elements), CHUNK):
+        mine = owner[start : start + CHUNK]
+        low, high = int(mine[0]), int(mine[-1]) + 1
+        part = _signatures(elements[start : start + CHUNK], mine - low, high - low, slots)
+        np.minimum(best[low:high], part, out=best[low:high])
+    return best
+
+
+def _signatures(elements: np.ndarray, owner: np.ndarray, n_sets: int, slots: int) -> np.ndarray:
     best = np.full(n_sets * slots, _EMPTY, np.uint64)
     order = np.tile(np.arange(slots, dtype=np.uint16), (len(elements), 1))
     state = elements.copy()
@@ -182,9 +193,11 @@ def _link_group(percent: int):
 
 def _with_shingles(shingle: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["shingles"] = [shingle_set(t, shingle).tobytes() for t in batch.pop("text")]
-            yield batch
+        for whole in batches:
+            for start in range(0, len(whole), 500):
+                batch = whole.iloc[start : start + 500].copy()
+                batch["shingles"] = [shingle_set(t, shingle).tobytes() for t in batch.pop("text")]
+                yield batch
 
     return run
 
@@ -284,14 +297,14 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
     ones only one stays. A document with an id is kept before one without.
     """
     folder = run_folder(docs.sparkSession, "near_duplicates")
-    rows = stored_rows(docs, folder)
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, percent)
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    groups = _stored(groups, f"{folder}/groups")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = groups.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    dropped = groups.select("_row").join(kept, "_row", "left_anti")
-    return without_rows(rows, dropped, folder).select(*docs.columns)
+    rows, key = keyed_rows(docs, folder)
+    groups = near_duplicate_groups(rows.select(F.col(key).alias("doc_id"), "text"), shingle, percent)
+    groups = groups.select(F.col("doc_id").alias(key), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    groups = _stored(groups.join(rows.select(key, "doc_id"), key), f"{folder}/groups")
+    kept = groups.groupBy("component_id").agg(F.min_by(key, order).alias(key))
+    dropped = groups.select(key).join(kept, key, "left_anti")
+    return without_rows(rows, key, dropped, folder).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

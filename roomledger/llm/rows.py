@@ -14,20 +14,32 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def stored_rows(docs: DataFrame, folder: str) -> DataFrame:
-    """The rows with ``_row``, a number that no other row has.
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as it takes to be no column of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
-    They are stored below ``folder``, since a number given anew at each read could
-    fall to another row.
+
+def keyed_rows(docs: DataFrame, folder: str) -> tuple[DataFrame, str]:
+    """The rows with a number that no other row has, and the name of its column.
+
+    Where every row has a ``doc_id`` of its own, that is the number. Else the rows are numbered
+    and stored below ``folder``, since a number given anew at each read could fall to another row.
     """
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
-    return docs.sparkSession.read.parquet(f"{folder}/rows")
+    name, doc_id = free_name(docs, "_row"), F.col("doc_id").cast("long")
+    ids = docs.groupBy(doc_id.alias("doc_id")).count()
+    if ids.filter("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn(name, doc_id), name
+    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    return docs.sparkSession.read.parquet(f"{folder}/rows"), name
 
 
-def without_rows(rows: DataFrame, dropped: DataFrame, folder: str) -> DataFrame:
-    """The stored ``rows`` but those whose ``_row`` is in ``dropped``, without that column."""
+def without_rows(rows: DataFrame, key: str, dropped: DataFrame, folder: str) -> DataFrame:
+    """The ``rows`` of :func:`keyed_rows` but those whose ``key`` is in ``dropped``, without that column."""
     dropped.write.parquet(f"{folder}/dropped")
     dropped = rows.sparkSession.read.parquet(f"{folder}/dropped")
     if dropped.count() <= BROADCAST_KEYS:
         dropped = F.broadcast(dropped)
-    return rows.join(dropped, "_row", "left_anti").drop("_row")
+    return rows.join(dropped, key, "left_anti").drop(key)

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Whitespace that separates words: space, and tab to carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 
+#: Bytes of a text split together, which bounds the arrays of a task.
+PIECE = 1_000_000
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = {"table": np.ones(1, np.uint64)}
 
@@ -71,8 +74,30 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
 
 
+def _cuts(data: np.ndarray, word_bytes: np.ndarray) -> list[int]:
+    """Ends of pieces of about ``PIECE`` bytes that part no word."""
+    cuts = []
+    while (at := (cuts[-1] if cuts else 0) + PIECE) < len(data):
+        # A word longer than a piece stays whole.
+        while at < len(data) and word_bytes[data[at : at + PIECE]].all():
+            at += PIECE
+        cuts.append(min(len(data), at + int(np.argmin(word_bytes[data[at : at + PIECE]])) if at < len(data) else at))
+    return [c for c in cuts if c < len(data)] + [len(data)]
+
+
 def split_words(data: np.ndarray, word_bytes: np.ndarray = WORD_BYTES) -> Words:
-    """Maximal runs of ``word_bytes`` in the text, in order."""
+    """Maximal runs of ``word_bytes`` in the text, in order; a long text is split piece by piece."""
+    if len(data) <= PIECE:
+        return _split_piece(data, word_bytes)
+    parts, start = [], 0
+    for end in _cuts(data, word_bytes):
+        found = _split_piece(data[start:end], word_bytes)
+        parts.append((found.hashes, found.starts + start, found.ends + start))
+        start = end
+    return Words(*(np.concatenate(p) for p in zip(*parts)))
+
+
+def _split_piece(data: np.ndarray, word_bytes: np.ndarray) -> Words:
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = word_bytes[data]
     edges = np.diff(inside)
