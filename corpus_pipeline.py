@@ -15,18 +15,32 @@ from roomledger.llm import contamination, mixing, near_duplicates, sharding, tox
 from roomledger.sources.tables import read_table
 
 
+#: Documents that a Python task gets at once; they can be long, and each worker holds what it gets.
+BATCH_DOCS = 1_000
+
+
+def _short_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches to ``BATCH_DOCS`` rows; a lower bound of its own stays."""
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_DOCS:
+        spark.conf.set(rows, BATCH_DOCS)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
+    _short_batches(spark)
     return toxicity.drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates (five-word shingles, overlap of 80 % or more)."""
+    _short_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark items."""
+    _short_batches(spark)
     return contamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
