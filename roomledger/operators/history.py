@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomledger.operators.events import utc_day
-from roomledger.operators.latest import read_stored, write_next_version
+from roomledger.sources.keyed_tables import merge_keyed
 
 SPAN_COLUMNS = ["id", "room", "valid_from", "valid_to", "is_current"]
 
@@ -75,9 +75,11 @@ def merge_spans(history: DataFrame | None, records: DataFrame) -> DataFrame:
 
 
 def merge_history(spark: SparkSession, path: str, records: DataFrame) -> DataFrame:
-    """Merge ``records`` into the history stored at ``path`` as a new version; returns it."""
-    merged = merge_spans(read_stored(spark, path), records)
-    return write_next_version(spark, merged, path)
+    """Merge ``records`` into the history stored at ``path`` as a new version; returns it.
+
+    Only the buckets of the ids in ``records`` are read and written.
+    """
+    return merge_keyed(spark, path, records, "id", merge_spans)
 
 
 def daily_counts(

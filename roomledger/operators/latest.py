@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomledger.sources.keyed_tables import merge_keyed
+
 
 def latest_per_key(df: DataFrame, key: str, seq: str) -> DataFrame:
     """Keep, for every non-null ``key``, the row with the greatest ``seq``.
@@ -35,57 +37,17 @@ def current_students(student_uploads: DataFrame) -> DataFrame:
     return latest_per_key(student_uploads.select(*STUDENT_FIELDS), "id", "upload_seq")
 
 
-def _latest_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest complete version of a stored table, if any."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            versions.append(int(name[2:]))
-    if not versions:
-        return None
-    return f"{path}/v={max(versions)}"
-
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest version of a table written by :func:`upsert_latest`."""
-    current = _latest_version(spark, path)
-    return spark.read.parquet(current) if current else None
-
-
 def upsert_latest(
-    spark: SparkSession, updates: DataFrame, path: str, key: str, seq: str
+    spark: SparkSession, updates: DataFrame, path: str, key: str, seq: str, buckets: int | None = None
 ) -> DataFrame:
-    """Merge ``updates`` into the table stored at ``path``; the greatest ``seq`` wins.
+    """Merge ``updates`` into the table stored at ``path``; the greatest ``seq`` of a key wins.
 
-    Each merge writes a new version folder ``v=<n>`` next to the old ones and
-    marks it complete with ``_SUCCESS``; readers take the newest complete
-    version. Re-applying the same updates, in any batches, gives the same rows,
-    and a job killed mid-write leaves the previous version in place.
+    Only the buckets that the updated keys fall into are read and written, see
+    :mod:`roomledger.sources.keyed_tables`. Re-applying the same updates, in any batches,
+    gives the same rows, and a job killed half way leaves the previous version in place.
     """
-    current = _latest_version(spark, path)
-    merged = updates
-    if current is not None:
-        merged = spark.read.parquet(current).unionByName(updates)
-    return write_next_version(spark, latest_per_key(merged, key, seq), path)
 
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        return latest_per_key(new if stored is None else stored.unionByName(new), key, seq)
 
-def write_next_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version folder ``v=<n>`` of the table at ``path``; returns it.
-
-    Readers switch to the new version only once its ``_SUCCESS`` marker exists,
-    so a job killed mid-write leaves the previous version current.
-    """
-    current = _latest_version(spark, path)
-    next_version = 0 if current is None else int(current.rsplit("=", 1)[1]) + 1
-    target = f"{path}/v={next_version}"
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return merge_keyed(spark, path, updates, key, merge, buckets)

@@ -117,6 +117,31 @@ def test_clustered_table_groups_without_shuffle(spark):
     assert df.count() == raw.filter("id is not null").select("id").distinct().count()
 
 
+def test_clustered_tables_replace_only_their_own(spark, scratch):
+    spark.sql("DROP TABLE IF EXISTS students_by_room")
+    spark.sql("CREATE TABLE students_by_room USING parquet AS SELECT 7 AS mine")
+    with pytest.raises(ValueError, match="students_by_room"):
+        tables.table_clustered(spark, data_dir("sf0.001"))
+    assert [tuple(r) for r in spark.table("students_by_room").collect()] == [(7,)]
+    spark.sql("DROP TABLE students_by_room")
+
+    first = tables.write_clustered(spark.range(9), "my_buckets", scratch, "id", ["id"], 2)
+    second = tables.write_clustered(spark.range(5), "my_buckets", scratch, "id", ["id"], 3)
+    # The rows that a running job reads outlive the switch.
+    assert first.count() == 9 and second.count() == spark.table("my_buckets").count() == 5
+    assert "my_buckets" in [t.name for t in spark.catalog.listTables()]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("my_buckets_")]
+    spark.sql("DROP TABLE my_buckets")
+
+
+def test_runs_into_fresh_folders_leave_no_tables_behind(spark):
+    before = {t.name for t in spark.catalog.listTables()}
+    result = tables.load_and_report(spark, data_dir("sf0.001"))
+    tables.table_append(spark, data_dir("sf0.001"))
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert result.count() > 0
+
+
 def test_jdbc_ranges_read_every_row_once(spark):
     base = data_dir("sf0.001")
     url = "jdbc:derby:memory:ranges_test;create=true"
