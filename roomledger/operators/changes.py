@@ -1,9 +1,12 @@
 """Admin changes to parent keys: deletes and re-keys applied in time order.
 
 A change's outcome depends on which keys are taken at the moment it is made,
-and that depends on the outcomes of earlier changes to the same keys. Instead
-of replaying the log one change at a time on one machine, outcomes are found
-by a fixpoint over the whole log:
+and that depends on the outcomes of earlier changes to the same keys. Changes
+that share no key, not even over other changes, cannot affect each other. So the
+log is parted into such groups, and :func:`replay` goes through each in time
+order, many groups at once in different tasks.
+
+A group too large for one task is decided by a fixpoint over its changes instead:
 
 1. every change becomes one key event for the key it acts on and, for a
    re-key, one for the key it moves to;
@@ -12,25 +15,49 @@ by a fixpoint over the whole log:
    on it, else whether a parent held it at the start);
 3. outcomes are recomputed from those states.
 
-Outcomes of changes that depend on no earlier change are right after the
-first pass, and each pass fixes at least the next layer of dependent changes,
-so the guess stops changing exactly when it equals the sequential replay. Each
-pass is a join, a window and an aggregate over the change log, never a
-collect, and its result is checkpointed to keep the plan short.
-
-Chains of applied re-keys are then followed with pointer jumping (log-many
-self-joins) to map every original parent to its final key.
+Each pass fixes at least the next layer of dependent changes, so the guess stops
+changing exactly when it equals the sequential replay. Each pass is a join, a
+window and an aggregate, never a collect, and its result is checkpointed to keep
+the plan short. Chains of applied re-keys are then followed with pointer jumping
+(log-many self-joins) to map every original parent to its final key.
 """
 
 from __future__ import annotations
 
+import sys
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomledger.config import run_folder
+from roomledger.operators.components import connected_components
+
+# Ship this module's helpers with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 APPLIED = "applied"
 NOOP = "noop"
 REJECTED = "rejected"
 
+#: Changes of one group, and changes and parents together, that one task replays at most or about.
+MOST_IN_GROUP = 500_000
+ROWS_PER_TASK = 100_000
+
+
+class Replay(NamedTuple):
+    """What a change log does to the parents.
+
+    ``outcomes``: ``change_id, outcome``. ``removals``: ``key, change_id``, the first applied change that
+    frees each key. ``parents``: ``original_id, final_id, hops, deleted`` of every starting parent.
+    """
+
+    outcomes: DataFrame
+    removals: DataFrame
+    parents: DataFrame
+
 
 def normalize_changes(changes: DataFrame) -> DataFrame:
     """``(change_id, room_id, action, new_id, changed_at)`` with action lower-cased and trimmed."""
@@ -212,3 +239,103 @@ def resolve_chains(events: DataFrame, start_keys: DataFrame) -> DataFrame:
         F.coalesce(F.col("hops"), F.lit(0)).cast("bigint").alias("hops"),
         deleted.alias("deleted"),
     )
+
+
+def replay_in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """Go through changes in time order, given with the starting parents whose keys they touch.
+
+    Rows without a ``change_id`` are parents, whose key is ``room_id``. The result has a row per
+    change (``outcome``, and ``frees`` if it is the first to free its key) and one per parent.
+    """
+    is_parent = rows["outcome"] == "parent"
+    start_of = {key: key for key in rows.loc[is_parent, "room_id"].tolist()}
+    hops, deleted, freed, out = dict.fromkeys(start_of, 0), set(), set(), []
+    log = rows[~is_parent].sort_values(["changed_at", "change_id"], na_position="first")
+    for change, key, action, new, known in zip(*(log[c].tolist() for c in ("change_id", "room_id", "action", "new_id", "has_new"))):
+        if key not in start_of or action not in ("delete", "rekey") or action == "rekey" and not known:
+            outcome = REJECTED
+        elif action == "rekey" and new == key:
+            outcome = NOOP
+        elif action == "rekey" and new in start_of:
+            outcome = REJECTED
+        else:
+            outcome, parent = APPLIED, start_of.pop(key)
+            if action == "rekey":
+                start_of[new] = parent
+                hops[parent] += 1
+            else:
+                deleted.add(parent)
+        frees = outcome == APPLIED and key not in freed
+        if frees:
+            freed.add(key)
+        out.append((change, key, outcome, frees, 0, 0))
+    ends = {parent: key for key, parent in start_of.items()}
+    out += [(0, p, "deleted" if p in deleted else "parent", False, ends.get(p, 0), n) for p, n in hops.items()]
+    return pd.DataFrame(out, columns=["change_id", "key", "outcome", "frees", "final_id", "hops"])
+
+
+def replay(changes: DataFrame, start_keys: DataFrame, most_in_group: int = MOST_IN_GROUP) -> Replay:
+    """Replay the log in ``(changed_at, change_id)`` order against the parents of ``start_keys`` (first column).
+
+    The work of a task grows with its changes, however long they depend on one another.
+    """
+    spark = changes.sparkSession
+    folder = run_folder(spark, "replay")
+    normalize_changes(changes).write.parquet(f"{folder}/changes")
+    log = spark.read.parquet(f"{folder}/changes")
+    start = start_keys.select(F.col(start_keys.columns[0]).alias("key")).filter("key is not null").distinct()
+    moves = log.filter("action = 'rekey' and new_id <> room_id").select("room_id", "new_id")
+    linked = connected_components(moves, f"{folder}/groups").toDF("key", "_group")
+    # A key that no re-key links with another is a group of its own.
+    group = F.coalesce("_group", "key").alias("group")
+    touched = log.select(F.explode(F.array("room_id", "new_id")).alias("key")).filter("key is not null").distinct()
+    grouped_keys = start.join(touched, "key").join(linked, "key", "left").select("key", group)
+    grouped = log.join(linked, log["room_id"] == linked["key"], "left").select(
+        log["*"], F.coalesce("_group", "room_id").alias("group")
+    )
+    grouped.write.parquet(f"{folder}/grouped")
+    grouped = spark.read.parquet(f"{folder}/grouped")
+    large = grouped.groupBy("group").count().filter(F.col("count") > most_in_group).select("group")
+    large.write.parquet(f"{folder}/large")
+    large = spark.read.parquet(f"{folder}/large")
+    any_large = not large.isEmpty()
+
+    def part(df: DataFrame, of_large: bool) -> DataFrame:
+        return df.join(large, "group", "left_semi" if of_large else "left_anti") if any_large else df
+
+    tasks = max(1, -(-grouped.count() // ROWS_PER_TASK))
+    none = F.lit(None)
+    rows = part(grouped, False).select(
+        "group", "change_id", F.coalesce("room_id", F.lit(0)).alias("room_id"),
+        F.when(F.col("room_id").isNotNull(), F.col("action")).alias("action"), "changed_at",
+        F.coalesce("new_id", F.lit(0)).alias("new_id"), F.col("new_id").isNotNull().alias("has_new"), none.cast("string").alias("outcome"),
+    ).unionByName(
+        part(grouped_keys, False).select(
+            "group", F.lit(0).cast("long").alias("change_id"), F.col("key").alias("room_id"), none.cast("string").alias("action"),
+            none.cast("timestamp").alias("changed_at"), F.lit(0).cast("long").alias("new_id"), F.lit(False).alias("has_new"),
+            F.lit("parent").alias("outcome"),
+        )
+    )
+    done = rows.groupBy(F.pmod(F.hash("group"), F.lit(tasks)).alias("task")).applyInPandas(
+        replay_in_order, "change_id long, key long, outcome string, frees boolean, final_id long, hops long"
+    )
+    done.write.parquet(f"{folder}/done")
+    done = spark.read.parquet(f"{folder}/done")
+
+    is_parent = F.col("outcome").isin("parent", "deleted")
+    outcomes = done.filter(~is_parent).select("change_id", "outcome")
+    removals = done.filter("frees").select("key", "change_id")
+    parents = done.filter(is_parent).select(
+        F.col("key").alias("original_id"), F.when(F.col("outcome") == "parent", F.col("final_id")).alias("final_id"),
+        "hops", (F.col("outcome") == "deleted").alias("deleted"),
+    )
+    if any_large:
+        keys = part(grouped_keys, True).select("key")
+        decided, events = change_outcomes(part(grouped, True).drop("group"), keys)
+        outcomes = outcomes.unionByName(decided.select("change_id", "outcome"))
+        removals = removals.unionByName(first_removals(events))
+        parents = parents.unionByName(resolve_chains(events, keys))
+    untouched = start.join(touched, "key", "left_anti").select(
+        F.col("key").alias("original_id"), F.col("key").alias("final_id"), F.lit(0).cast("long").alias("hops"), F.lit(False).alias("deleted")
+    )
+    return Replay(outcomes, removals, parents.unionByName(untouched))

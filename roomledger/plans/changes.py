@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from roomledger.config import checkpoint_root, run_folder
 from roomledger.operators.changes import (
     APPLIED,
-    change_outcomes,
-    first_removals,
     normalize_changes,
-    resolve_chains,
+    replay,
 )
 from roomledger.operators.constraints import key_violations
 from roomledger.operators.relations import refers
@@ -128,8 +126,7 @@ def apply_changes(rooms: DataFrame, students: DataFrame, changes: DataFrame):
     and the students it set to NULL, the rooms at their final ids (deleted ones
     gone) and the students with their rooms nulled.
     """
-    outcomes, events = change_outcomes(changes, rooms.select("id"))
-    firsts = first_removals(events)
+    outcomes, firsts, chains = replay(changes, rooms.select("id"))
     per_room = (
         students.filter(F.col("room").isNotNull())
         .groupBy("room")
@@ -146,7 +143,6 @@ def apply_changes(rooms: DataFrame, students: DataFrame, changes: DataFrame):
         .cast("bigint")
         .alias("students_nulled"),
     )
-    chains = resolve_chains(events, rooms.select("id"))
     final_rooms = (
         rooms.join(chains, rooms["id"] == chains["original_id"])
         .filter(~F.col("deleted"))
@@ -181,5 +177,4 @@ def room_rekey_resolve(spark: SparkSession, base: str) -> DataFrame:
     """Each current room's final id after every applied re-key, or deletion."""
     checkpoint_root(spark)
     rooms, _ = load_current(spark, base)
-    _, events = change_outcomes(read_table(spark, base, "room_changes"), rooms.select("id"))
-    return resolve_chains(events, rooms.select("id"))
+    return replay(read_table(spark, base, "room_changes"), rooms.select("id")).parents

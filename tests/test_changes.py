@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from conftest import data_dir
 from roomledger.plans import changes as jobs
 from roomledger.plans.changes import apply_changes
-from roomledger.operators.changes import change_outcomes, resolve_chains
+from roomledger.operators.changes import change_outcomes, replay as replay_log, resolve_chains
 
 
 def latest(rows, key="id", seq="upload_seq"):
@@ -124,6 +125,28 @@ def test_chains_clashes_and_late_effects(spark):
     assert chains == resolved == {1: (None, 1, True), 2: (8, 3, False), 3: (3, 0, False), 4: (4, 0, False)}
 
 
+@pytest.mark.parametrize("most_in_group", [1_000_000, 50])
+def test_long_chains_equal_a_sequential_replay(spark, most_in_group):
+    """Made-up log: a room re-keyed 1,000 times, and many short chains that meet, clash and end.
+
+    With a low limit the large group is decided by the fixpoint over its changes.
+    """
+    rng = random.Random(6)
+    n = 1_000 if most_in_group > 50 else 60
+    rows = [(i, 10_000 + i, "rekey", 10_001 + i, i) for i in range(n)]
+    for i in range(600):
+        x = rng.randrange(1, 300)
+        rows.append((n + i, x, rng.choice(["rekey", "rekey", "delete"]), rng.choice([None, x, x + rng.randrange(-2, 3)]), rng.randrange(n)))
+    # An id beyond 2^53 next to missing ones.
+    rows.append((5_000, 2**60 + 1, "rekey", 2**60 + 3, 5))
+    rooms = [10_000, 2**60 + 1, *range(1, 300, 2)]
+    log = _log(spark, rows)
+    report, resolved, _ = replay(rooms, {}, [r.asDict() for r in log.collect()])
+    got = replay_log(log, spark.createDataFrame([(r,) for r in rooms], "id long"), most_in_group)
+    assert {r.change_id: r.outcome for r in got.outcomes.collect()} == {c: outcome for c, (outcome, _) in report.items()}
+    assert {r.original_id: (r.final_id, r.hops, r.deleted) for r in got.parents.collect()} == resolved
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_delete_and_rekey_once(spark, sf):
     base = data_dir(sf)
