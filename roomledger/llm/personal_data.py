@@ -1,7 +1,7 @@
 """Personal data in texts: known formats, and identifiers found by their context.
 
-E-mail and IP addresses, payment cards and phone numbers are found by format. They
-also seed a search for identifiers of unknown format. The two words before a
+E-mail and IP addresses, payment cards and phone numbers are found by format, secrets by
+the name they are assigned to, as in ``token = "..."``. They also seed a search for identifiers of unknown format. The two words before a
 known identifier make a lexical pattern. A pattern is trusted as far as what
 follows it, anywhere in the corpus, is known to be personal; an unknown identifier is
 trusted as far as the best pattern before it. After some rounds of this on the graph of
@@ -28,7 +28,7 @@ from roomledger.llm.words import ALNUM_BYTES, id_text, split_words, text_bytes,
 from roomledger.sources.tables import read_table
 
 #: Kinds of spans in the order that parts spans with the same start.
-KINDS = ["email", "ip", "card", "phone", "identifier"]
+KINDS = ["email", "ip", "card", "phone", "secret", "identifier"]
 #: Rounds of scoring after new patterns, different trusted identifiers a pattern needs, and the trust that counts.
 ROUNDS, LEAST_SEEDS, LEAST_TRUST = 3, 5, 0.5
 
@@ -39,9 +39,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
-# Codes that could identify someone: five characters or more with two digits or more.
-_CODE = re.compile(r"(?<![\w@.+-])(?=[A-Za-z._/-]*[0-9][A-Za-z._/-]*[0-9])[A-Za-z0-9][A-Za-z0-9._/-]{3,62}[A-Za-z0-9](?![\w@])")
-UNKNOWN = KINDS.index("identifier")
+_SECRET = re.compile(
+    r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key|private[_-]?key)[\x20\t]{0,3}[=:][\x20\t]{0,3}[\"']?([A-Za-z0-9+/=_.-]{16,})"
+)
+# Codes that could identify someone are found among runs of these characters, each looked at once.
+_RUN = re.compile(r"[A-Za-z0-9._/-]+")
+_MARKS = "._/-"
+SECRET, UNKNOWN = KINDS.index("secret"), KINDS.index("identifier")
 #: Patterns whose occurrences are counted in one pass over the texts; more take several passes.
 PATTERN_BLOCK = 5_000_000
 _PATTERN_WORDS = 2
@@ -84,6 +88,18 @@ def find_known(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def find_codes(text: str) -> Iterator[tuple[int, int]]:
+    """Codes of five characters or more with two digits or more that stand apart from other words."""
+    for m in _RUN.finditer(text):
+        start = m.end() - len(m[0].lstrip(_MARKS))
+        end = m.start() + len(m[0].rstrip(_MARKS))
+        if end - start < 5 or len(_DIGITS.findall(m[0])) < 2:
+            continue
+        before, after = text[start - 1 : start], text[end : end + 1]
+        if not (before and (before.isalnum() or before in "_@.+-") or after and (after.isalnum() or after in "_@")):
+            yield start, end
+
+
 def _hashes(text: str) -> np.ndarray:
     return split_words(text_bytes(text.lower()), ALNUM_BYTES).hashes
 
@@ -107,13 +123,14 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             text = text or ""
             known = find_known(text)
-            seen = [(s, k, e, _pattern(text, s), _value(text[s:e])) for s, k, e in known]
+            certain = sorted(known + [(m.start(1), SECRET, m.end(1)) for m in _SECRET.finditer(text)])
+            seen = [(s, k, e, _pattern(text, s), _value(text[s:e])) for s, k, e in certain]
             at = 0
-            for m in _CODE.finditer(text):
-                while at < len(known) and known[at][2] <= m.start():
+            for start, end in find_codes(text):
+                while at < len(certain) and certain[at][2] <= start:
                     at += 1
-                if at == len(known) or known[at][0] >= m.end():
-                    seen.append((m.start(), UNKNOWN, m.end(), _pattern(text, m.start()), _value(m[0])))
+                if at == len(certain) or certain[at][0] >= end:
+                    seen.append((start, UNKNOWN, end, _pattern(text, start), _value(text[start:end])))
             counts = Counter(k for _, k, _ in known)
             listed = ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in known)
             digest = hashlib.sha256(listed.encode()).hexdigest()
@@ -173,7 +190,7 @@ def _trusted(docs: DataFrame, found: DataFrame, folder: str) -> DataFrame | None
     )
     edges = _stored(edges, f"{folder}/edges")
     is_known = F.col("kind") < UNKNOWN
-    graph = trusted = None
+    graph = trusted = times = None
     for generation in itertools.count():
         seeds = edges.withColumn("seed", is_known)
         if trusted is not None:
@@ -188,7 +205,12 @@ def _trusted(docs: DataFrame, found: DataFrame, folder: str) -> DataFrame | None
         useful = _stored(useful, f"{folder}/patterns={generation}")
         if useful.isEmpty():
             return None if trusted is None else trusted.select("value")
-        edges.join(_times(docs, useful), "pattern").write.parquet(f"{folder}/graph/generation={generation}")
+        if times is None:
+            # Whatever can ever become a pattern is counted in the same pass over the texts.
+            able = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.count_if(~is_known).alias("unknown"))
+            able = able.filter((F.col("values") >= LEAST_SEEDS) & (F.col("unknown") > 0)).select("pattern")
+            times = _stored(_times(docs, _stored(able, f"{folder}/able")), f"{folder}/times")
+        edges.join(useful, "pattern").join(times, "pattern").write.parquet(f"{folder}/graph/generation={generation}")
         graph = spark.read.parquet(f"{folder}/graph")
         known = F.when(is_known, 1.0)
         values = graph.groupBy("value").agg(F.max(F.coalesce(known, F.lit(0.0))).alias("trust"))
@@ -212,7 +234,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, the number of spans of each known format (``n_email, n_ip,
     n_card, n_phone``), ``base_sha256`` (SHA-256 of those spans) and ``spans``: all spans, with
-    the identifiers found by context, as ``kind:start:end`` in characters, joined by
+    secrets and the identifiers found by context, as ``kind:start:end`` in characters, joined by
     commas in order of start and then of kind. Spans of different kinds may overlap.
     A NULL text is an empty one.
     """

@@ -389,3 +389,17 @@ def test_identifiers_found_by_context_lead_to_further_patterns(spark):
     texts += ["see account number QQ-77123 today", "the part number AB-12345 fits"]
     got = personal_data.find_personal_data(docs_of(spark, texts)).orderBy("doc_id").collect()
     assert [r.spans for r in got[-2:]] == ["identifier:19:27", ""]
+
+
+def test_secrets_are_found_by_the_name_they_are_assigned_to(spark):
+    """The secrets are invented."""
+    texts = ['set token = "f95017526fc608ad7158" here', "TOKEN: 9233A8ECF7C5B09FE594!!", "api_key=abcd-efgh-ijkl-mnop.", 'token = "short1"', "token"]
+    got = personal_data.find_personal_data(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r.spans for r in got] == ["secret:13:33", "secret:7:27", "secret:8:28", "", ""]
+
+
+def test_long_runs_of_characters_cost_little():
+    """A million characters in one run, and a long code in one piece."""
+    assert list(personal_data.find_codes("a/" * 500_000)) == []
+    code = "x9-" * 100_000 + "7"
+    assert list(personal_data.find_codes(f"code ({code}), u@x1234 é12345 a.b1c2d3.")) == [(6, 6 + len(code)), (len(code) + 24, len(code) + 32)]
