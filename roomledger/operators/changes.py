@@ -281,8 +281,7 @@ def replay(changes: DataFrame, start_keys: DataFrame, most_in_group: int = MOST_
     """
     spark = changes.sparkSession
     folder = run_folder(spark, "replay")
-    normalize_changes(changes).write.parquet(f"{folder}/changes")
-    log = spark.read.parquet(f"{folder}/changes")
+    log = normalize_changes(changes)
     start = start_keys.select(F.col(start_keys.columns[0]).alias("key")).filter("key is not null").distinct()
     moves = log.filter("action = 'rekey' and new_id <> room_id").select("room_id", "new_id")
     linked = connected_components(moves, f"{folder}/groups").toDF("key", "_group")
@@ -295,15 +294,16 @@ def replay(changes: DataFrame, start_keys: DataFrame, most_in_group: int = MOST_
     )
     grouped.write.parquet(f"{folder}/grouped")
     grouped = spark.read.parquet(f"{folder}/grouped")
-    large = grouped.groupBy("group").count().filter(F.col("count") > most_in_group).select("group")
-    large.write.parquet(f"{folder}/large")
-    large = spark.read.parquet(f"{folder}/large")
-    any_large = not large.isEmpty()
+    sizes = grouped.groupBy("group").count()
+    # At most one group for every ``most_in_group`` changes reaches the driver.
+    large = F.collect_list(F.when(F.col("count") > most_in_group, F.col("group")))
+    total, large = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), large).first()
+    tasks = max(1, -(-total // ROWS_PER_TASK))
 
     def part(df: DataFrame, of_large: bool) -> DataFrame:
-        return df.join(large, "group", "left_semi" if of_large else "left_anti") if any_large else df
+        is_large = F.coalesce(F.col("group").isin(large), F.lit(False))
+        return df.filter(is_large if of_large else ~is_large) if large else df
 
-    tasks = max(1, -(-grouped.count() // ROWS_PER_TASK))
     none = F.lit(None)
     rows = part(grouped, False).select(
         "group", "change_id", F.coalesce("room_id", F.lit(0)).alias("room_id"),
@@ -329,7 +329,7 @@ def replay(changes: DataFrame, start_keys: DataFrame, most_in_group: int = MOST_
         F.col("key").alias("original_id"), F.when(F.col("outcome") == "parent", F.col("final_id")).alias("final_id"),
         "hops", (F.col("outcome") == "deleted").alias("deleted"),
     )
-    if any_large:
+    if large:
         keys = part(grouped_keys, True).select("key")
         decided, events = change_outcomes(part(grouped, True).drop("group"), keys)
         outcomes = outcomes.unionByName(decided.select("change_id", "outcome"))

@@ -50,14 +50,14 @@ def _shrink(batches: Iterator[pd.DataFrame], most: int = 500_000) -> Iterator[pd
     The sets seen so far are written out and forgotten at ``most`` nodes, so a
     partition of any size fits in memory; the rounds that follow join them up.
     """
-    sets = UnionFind()
+    sets, piece = UnionFind(), 0
     for batch in batches:
         for a, b in zip(batch["u"].tolist(), batch["v"].tolist()):
             sets.union(a, b)
         if len(sets.parent) > most:
-            yield sets.stars()
-            sets = UnionFind()
-    yield sets.stars()
+            yield sets.stars().assign(piece=piece)
+            sets, piece = UnionFind(), piece + 1
+    yield sets.stars().assign(piece=piece)
 
 
 def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -91,16 +91,19 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     Rows with a NULL end and self-loops join nothing.
     """
     spark = edges.sparkSession
-    edges = edges.toDF("u", "v").filter("u <> v").mapInPandas(_shrink, EDGE)
-    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    seen, step = None, 0
-    while True:
-        edges.write.parquet(f"{folder}/pass={step}")
-        edges = spark.read.parquet(f"{folder}/pass={step}")
+    edges = edges.toDF("u", "v").filter("u <> v").mapInPandas(_shrink, f"{EDGE}, piece long")
+    piece = F.struct(F.spark_partition_id().alias("task"), "piece")
+    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"), piece.alias("piece"))
+    edges.write.parquet(f"{folder}/joined")
+    edges = spark.read.parquet(f"{folder}/joined")
+    # Edges that were all joined together need no further pass.
+    whole = edges.agg(F.min("piece").eqNullSafe(F.max("piece"))).first()[0]
+    edges, seen, step = edges.drop("piece"), None, 0
+    while not whole:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            return edges.toDF("node", "component").union(
-                edges.select("v", "v").distinct()
-            )
+        if state == seen:
+            break
         seen, step = state, step + 1
-        edges = _towards_smallest(_towards_smallest(edges, True), False)
+        _towards_smallest(_towards_smallest(edges, True), False).write.parquet(f"{folder}/pass={step}")
+        edges = spark.read.parquet(f"{folder}/pass={step}")
+    return edges.toDF("node", "component").union(edges.select("v", "v").distinct())

@@ -17,7 +17,6 @@ from roomledger.sources.files import (
     json_text,
     read_export,
     read_json,
-    read_json_document,
     read_xml_text,
     stringify,
     write_json,
@@ -113,11 +112,11 @@ def batch_merge_export(
 
 
 def json_sink_nested(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write nested rooms as one JSON array with non-ASCII escaped; read the records back."""
+    """Write nested rooms as files that are each one JSON array, non-ASCII escaped; read the records back."""
     out = out or f"{run_folder(spark, 'json_sink_nested')}/result"
     nested = nested_rooms(spark, base)
-    write_json_document(nested, out, "id")
-    back = read_json_document(spark, out, nested.schema)
+    write_json(nested, out)
+    back = read_json(spark, out, nested.schema)
     return json_text(back, ascii_only=False).withColumnRenamed("value", "record")
 
 

@@ -157,8 +157,8 @@ def upload_ingest(spark: SparkSession, base: str, root: str | None = None) -> Da
 def reconcile_batches(ledger: DataFrame, rooms: DataFrame, students: DataFrame) -> DataFrame:
     """Per batch: which kinds loaded, student records, and those pointing at no batch room.
 
-    ``rooms`` and ``students`` are landed records with ``file_name``; only
-    records of loaded files take part.
+    ``rooms`` and ``students`` are records with ``file_name``; only those of loaded files take part.
+    Ids are compared by their digits, so ids beyond 64 bits match too.
     """
     files = ledger.select("file_name", "batch_id", "kind", "loaded")
     kinds = files.groupBy("batch_id").agg(
@@ -168,13 +168,13 @@ def reconcile_batches(ledger: DataFrame, rooms: DataFrame, students: DataFrame)
     batch_of = files.filter("loaded").select("file_name", "batch_id")
     room_ids = (
         rooms.join(batch_of, "file_name")
-        .filter(F.col("id").isNotNull())
-        .select("batch_id", F.col("id").alias("room"))
+        .filter(F.col("id_digits").isNotNull())
+        .select("batch_id", F.col("id_digits").alias("room_digits"))
         .distinct()
         .withColumn("_known", F.lit(True))
     )
     s = students.join(batch_of, "file_name")
-    s = s.join(room_ids, ["batch_id", "room"], "left")
+    s = s.join(room_ids, ["batch_id", "room_digits"], "left")
     dangling = F.col("has_room") & F.col("_known").isNull()
     per_batch = s.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("students"), F.count(F.when(dangling, 1)).alias("dangling")

@@ -5,7 +5,8 @@ its target folder. A JSON target holds files that are each one JSON array of
 record objects: the records are serialised by ``to_json`` on the JVM and each
 partition is framed as an array by a small Arrow-batched step that only adds
 ``[``, ``,`` and ``]`` around the lines, so no partition is ever held as one
-value. :func:`write_json_document` writes a single array over all files instead. XML text needs no framing and goes straight to the text writer.
+value. :func:`write_json_document` writes a single array over all files instead.
+XML text needs no framing and goes straight to the text writer.
 """
 
 from __future__ import annotations
@@ -100,13 +101,6 @@ def write_json_document(df: DataFrame, path: str, key: str, ascii_only: bool = T
     ends[0].union(rows).union(ends[1]).write.mode("overwrite").text(path)
 
 
-def read_json_document(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Records of a document that :func:`write_json_document` wrote, one per line."""
-    lines = spark.read.text(path).filter(~F.col("value").isin("[", "]"))
-    record = F.from_json(F.regexp_replace("value", "^,", ""), schema, {"mode": "FAILFAST"})
-    return lines.select(record.alias("r")).select("r.*")
-
-
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Records of JSON array files, such as :func:`write_json` writes."""
     reader = spark.read.option("multiLine", True).option("mode", "FAILFAST")

@@ -28,6 +28,8 @@ RECORD_TYPE = T.StructType(
         T.StructField("room", T.LongType()),
         T.StructField("sex", T.StringType()),
         T.StructField("has_room", T.BooleanType()),
+        T.StructField("id_digits", T.StringType()),
+        T.StructField("room_digits", T.StringType()),
     ]
 )
 INSPECT_TYPE = T.StructType(
@@ -44,6 +46,7 @@ NOT_ARRAY = "not_array"
 BAD_ELEMENT = "bad_element"
 
 _DIGITS = re.compile(r"[0-9]+")
+_INTEGER = re.compile(r"-?[0-9]+")
 _LONG_MAX = 2**63 - 1
 _LONG_DIGITS = len(str(_LONG_MAX))
 
@@ -52,24 +55,33 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-def _whole_number(digits: str) -> int | str:
+class _Long(str):
+    """Digits of a JSON whole number too long for 64 bits."""
+
+
+def _whole_number(digits: str) -> int | _Long:
     """A JSON whole number; one beyond 64 bits stays text, however long it is."""
-    return int(digits) if len(digits) <= _LONG_DIGITS + 1 else digits
+    return int(digits) if len(digits) <= _LONG_DIGITS + 1 else _Long(digits)
 
 
-def _integer(value) -> int | None:
-    """A JSON integer, or a string of ASCII digits, as an integer; else None."""
-    if isinstance(value, bool):
+def _digits(value) -> str | None:
+    """A JSON integer of any length, or a string of ASCII digits, without leading zeros; else None."""
+    if isinstance(value, bool) or not isinstance(value, int | str):
+        return None
+    found = _INTEGER.fullmatch(str(value)) if isinstance(value, int | _Long) else _DIGITS.fullmatch(value)
+    if not found:
         return None
-    if isinstance(value, int):
-        n = value
-    elif isinstance(value, str) and _DIGITS.fullmatch(value):
-        value = value.lstrip("0") or "0"
-        if len(value) > _LONG_DIGITS:
-            return None
-        n = int(value)
-    else:
+    sign, digits = ("-", found[0][1:]) if found[0][0] == "-" else ("", found[0])
+    digits = digits.lstrip("0")
+    return sign + digits if digits else "0"
+
+
+def _integer(value) -> int | None:
+    """A JSON integer, or a string of ASCII digits, as an integer; None if it is neither or beyond 64 bits."""
+    digits = _digits(value)
+    if digits is None or len(digits) > _LONG_DIGITS + 1:
         return None
+    n = int(digits)
     return n if -_LONG_MAX - 1 <= n <= _LONG_MAX else None
 
 
@@ -112,6 +124,8 @@ def _inspect(body: str | None) -> dict:
             "room": _integer(el.get("room")),
             "sex": _text(el.get("sex")),
             "has_room": el.get("room") is not None,
+            "id_digits": _digits(el.get("id")),
+            "room_digits": _digits(el.get("room")),
         }
         for el in value
     ]

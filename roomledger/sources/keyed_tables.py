@@ -86,14 +86,14 @@ def merge_keyed(
     run = f"data/{uuid.uuid4().hex}"
     merged = merge(stored, updates)
     merged.withColumn("_bucket", bucket_of(key, buckets)).write.partitionBy("_bucket").parquet(f"{path}/{run}")
-    if version is None:
-        spark.createDataFrame([], merged.schema).write.mode("ignore").parquet(f"{path}/empty")
     written = _subfolders(spark, f"{path}/{run}")
     folders = {b: f for b, f in folders.items() if b not in set(touched)}
     folders |= {int(name.removeprefix("_bucket=")): f"{run}/{name}" for name in written}
+    if not folders:
+        spark.createDataFrame([], merged.schema).write.mode("ignore").parquet(f"{path}/empty")
     rows = [(buckets, b, f) for b, f in folders.items()] or [(buckets, None, None)]
     listed = spark.createDataFrame(rows, "buckets int, bucket int, folder string")
     # A merge that was stopped while it wrote its list has used up a number.
     number = max(_numbers(_subfolders(spark, f"{path}/versions")), default=-1) + 1
     listed.coalesce(1).write.json(f"{path}/versions/v={number}")
-    return read_keyed(spark, path)
+    return spark.read.schema(merged.schema).parquet(*[f"{path}/{f}" for f in folders.values() or ["empty"]])

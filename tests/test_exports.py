@@ -136,6 +136,33 @@ def test_merge_writes_one_json_document(spark, scratch):
     assert {r["id"]: r["students"] for r in document} == {r["room_id"]: json.loads(r["students"]) for r in rows}
 
 
+def test_nested_json_files_are_each_an_array(spark, scratch):
+    rows = exports.json_sink_nested(spark, data_dir("odd"), out=f"{scratch}/n").collect()
+    texts = [open(p, encoding="utf-8").read() for p in glob.glob(f"{scratch}/n/part-*") if os.path.getsize(p)]
+    records = [room for text in texts for room in json.loads(text)]
+    listed = lambda rooms: sorted(json.dumps(r, sort_keys=True) for r in rooms)
+    assert texts and all(t.isascii() for t in texts)
+    assert listed(records) == listed(json.loads(r.record) for r in rows)
+    want = exports.merge_export(spark, data_dir("odd"), out=f"{scratch}/m").collect()
+    assert listed(records) == listed({"id": r.room_id, "name": r.name, "students": json.loads(r.students)} for r in want)
+
+
+def test_json_report_keeps_non_ascii_and_four_decimals(spark, scratch):
+    """Made-up rooms: ages 70 days apart, one unknown birthday, two rooms of one name."""
+    meta = "1 as file_pos, 'f' as file_name, timestamp'2026-01-01' as loaded_at"
+    rooms = spark.createDataFrame([(1, "Çé"), (2, "B"), (3, "B")], "id long, name string")
+    rooms.selectExpr("id as upload_seq", "*", *meta.split(", ")).write.parquet(f"{scratch}/room_uploads.parquet")
+    students = [(1, "2001-01-01", 1), (2, "2001-03-12", 1), (3, None, 2), (4, "2001-01-01", 3)]
+    students = spark.createDataFrame(students, "id long, birthday string, room long")
+    students.selectExpr("id as upload_seq", "*", "'M' as sex", "'x' as name", *meta.split(", ")).write.parquet(f"{scratch}/student_uploads.parquet")
+    got = {r["rank"]: json.loads(r.record) for r in exports.json_sink_report(spark, scratch, out=f"{scratch}/max_diff").collect()}
+    assert got == {
+        1: {"name": "Çé", "difference": "0.1916"}, 2: {"name": "B", "difference": "0.0000"}, 3: {"name": "B", "difference": None}
+    }
+    text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{scratch}/max_diff/part-*"))
+    assert "Çé" in text and '"difference":null' in text
+
+
 def test_json_document_of_no_rows(spark, scratch):
     write_json_document(spark.createDataFrame([], "id long"), f"{scratch}/none", "id")
     assert json.loads("".join(open(p).read() for p in sorted(glob.glob(f"{scratch}/none/part-*")))) == []

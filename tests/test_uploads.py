@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from roomledger.plans import ingest
 from roomledger.plans.ingest import ingest_files, ingest_result, landed_records
 from roomledger.sources.json_uploads import inspect_text
 
@@ -47,7 +49,7 @@ def test_reasons(name, reason):
 
 def test_records_by_key_name():
     recs = inspect_text('[{"sex": "F", "room": "7", "id": 5, "birthday": "2001-01-01"}, {"id": "x1", "room": 2.5}]')["records"]
-    assert recs[0] == {"id": 5, "name": None, "birthday": "2001-01-01", "room": 7, "sex": "F", "has_room": True}
+    assert recs[0] == {"id": 5, "name": None, "birthday": "2001-01-01", "room": 7, "sex": "F", "has_room": True, "id_digits": "5", "room_digits": "7"}
     assert recs[1]["id"] is None and recs[1]["room"] is None and recs[1]["has_room"]
 
 
@@ -90,6 +92,22 @@ def test_ingest_loads_each_body_once_and_survives_rerun(spark, scratch):
     assert [r[0] for r in quarantined] == ["bad.json"]
 
 
+def test_dangling_rooms_of_a_batch(spark, scratch):
+    """Made-up batches: ids as text, with zeros in front and beyond 64 bits; a batch without rooms."""
+    big = "1" + "0" * 20
+    bodies = [
+        (1, "rooms", f'[{{"id": {big}}}, {{"id": "007"}}, {{"id": -3}}, {{"id": "x"}}]'),
+        (1, "students", f'[{{"room": "{big}"}}, {{"room": {big}}}, {{"room": 7}}, {{"room": -3}}, {{"room": null}}, {{}},'
+                        f' {{"room": {big}1}}, {{"room": "-3"}}, {{"room": "x"}}, {{"room": 7.0}}]'),
+        (2, "students", '[{"room": 1}, {"room": null}]'), (3, "rooms", "[broken"),
+    ]
+    rows = [(f"f{i}", batch, kind, i, body) for i, (batch, kind, body) in enumerate(bodies)]
+    files = spark.createDataFrame(rows, "file_name string, batch_id long, kind string, arrived_at long, body string")
+    files.withColumn("arrived_at", F.timestamp_seconds("arrived_at")).write.parquet(f"{scratch}/upload_files.parquet")
+    got = sorted(map(tuple, ingest.upload_batch_reconcile(spark, scratch).collect()))
+    assert got == [(1, True, True, 10, 4), (2, False, True, 2, 1), (3, False, False, 0, 0)]
+
+
 def test_folder_reader_keeps_empty_files(spark, scratch):
     from roomledger.plans.ingest import judge_files
     from roomledger.sources.json_uploads import read_upload_folder
