@@ -178,6 +178,35 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert mixing.mix_documents(docs).select(F.sum(mixing.count_words())).first()[0] == sum(r.taken for r in rows)
 
 
+@pytest.mark.parametrize("ids", ["none", "half", "one"])
+def test_mix_meets_its_targets_without_ids(spark, ids):
+    """Documents without an id, or all with one id, many of them equal."""
+    rng = random.Random(2)
+    own = {"none": lambda i: None, "half": lambda i: i if i % 2 else None, "one": lambda i: 7}[ids]
+    rows = [(own(i), "w " * rng.randrange(0, 40) if i % 3 else "same words " * 9, "ab"[i % 2], 1, 2) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _row int, _mix int")
+    got = mixing.mix_sizes(docs)
+    assert sorted(map(str, got.collect())) == sorted(map(str, mixing.mix_sizes(docs.repartition(5)).collect()))
+    for r in got.groupBy("target").agg(F.sum("taken").alias("taken"), F.count("*").alias("n")).collect():
+        assert r.n == 1500 and abs(r.taken - r.target) <= 40
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns
+    assert mixed.select(F.sum(mixing.count_words())).first()[0] == got.select(F.sum("taken")).first()[0]
+
+
+def test_long_documents_are_likelier_in_the_measure_intended(spark):
+    """Inclusion rates of 4,000 short and 4,000 long documents of one source, beside the rates of the formula."""
+    rows = [(i, "w " * (1_000 if i % 2 else 50), "b" if i < 8_000 else "a") for i in range(16_000)]
+    got = mixing.mix_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    lean = {n: n / (n + mixing.HALF_PREFERRED) for n in (50, 1_000)}
+    mean = (50 * lean[50] + 1_000 * lean[1_000]) / 1_050
+    found = got.groupBy("size", "target", "source_size").agg((F.sum("taken") / F.sum("size")).alias("copies")).collect()
+    assert len(found) == 4
+    for r in found:
+        copies = r.target / r.source_size
+        assert abs(r.copies - copies * (1 + (1 - copies / 3) * (lean[r["size"]] - mean))) < 0.03
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = ["same text " * 5] * 3000 + [f"text {i} " * (i % 40) for i in range(6000)] + [None, ""]
     got = sharding.shard_table(docs_of(spark, texts)).toPandas()
