@@ -42,8 +42,8 @@ _DIGITS = re.compile(r"[0-9]")
 _SECRET = re.compile(
     r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key|private[_-]?key)[\x20\t]{0,3}[=:][\x20\t]{0,3}[\"']?([A-Za-z0-9+/=_.-]{16,})"
 )
-# Codes that could identify someone are found among runs of these characters, each looked at once.
-_RUN = re.compile(r"[A-Za-z0-9._/-]+")
+# Runs of characters that hold two digits; a match can only start where a run does, so each is looked at once.
+_RUN = re.compile(r"(?<![A-Za-z0-9._/-])[A-Za-z._/-]*+[0-9][A-Za-z._/-]*+[0-9][A-Za-z0-9._/-]*+")
 _MARKS = "._/-"
 SECRET, UNKNOWN = KINDS.index("secret"), KINDS.index("identifier")
 #: Patterns whose occurrences are counted in one pass over the texts; more take several passes.
@@ -93,7 +93,7 @@ def find_codes(text: str) -> Iterator[tuple[int, int]]:
     for m in _RUN.finditer(text):
         start = m.end() - len(m[0].lstrip(_MARKS))
         end = m.start() + len(m[0].rstrip(_MARKS))
-        if end - start < 5 or len(_DIGITS.findall(m[0])) < 2:
+        if end - start < 5:
             continue
         before, after = text[start - 1 : start], text[end : end + 1]
         if not (before and (before.isalnum() or before in "_@.+-") or after and (after.isalnum() or after in "_@")):
