@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomledger.config import run_folder
 from roomledger.functions.xml import render_record
-from roomledger.operators.batch_documents import batch_document
+from roomledger.operators.batch_documents import batch_documents
 from roomledger.operators.latest import current_rooms, current_students
 from roomledger.operators.relations import nest
 from roomledger.plans import reports
@@ -104,7 +104,8 @@ def batch_merge_export(
     check_format(fmt)
     folder = run_folder(spark, "batch_merge_export")
     bodies = batch_bodies(read_table(spark, base, "upload_files")).dropna(subset=["rooms", "students"])
-    documents = bodies.select("batch_id", batch_document(F.col("rooms"), F.col("students"), fmt).alias("document"))
+    bodies.write.parquet(f"{folder}/bodies")
+    documents = batch_documents(spark.read.parquet(f"{folder}/bodies"), fmt)
     documents.write.parquet(f"{folder}/documents")
     documents = spark.read.parquet(f"{folder}/documents")
     documents.write.partitionBy("batch_id").mode("overwrite").text(out or f"{folder}/result")
