@@ -11,10 +11,12 @@ from __future__ import annotations
 import itertools
 import math
 import re
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomledger.config import run_folder
 from roomledger.llm.licence_texts import TEXTS
 from roomledger.sources.tables import read_table
 
@@ -65,7 +67,8 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     is returned with the template most like it, the first listed if two are equally so,
     when their Dice coefficient is ``least_dice`` or more. A notice among other words is
     returned with the line it starts in, unless it touches a passage already returned;
-    of runs of words that overlap, the one most like a template counts. Texts that are NULL or have
+    such runs of words are compared with the templates of about their length, and of those
+    that overlap, the one most like a template counts. Texts that are NULL or have
     fewer than two words hold no notice. Repeated rows give repeated results.
     """
     spark = docs.sparkSession
@@ -79,8 +82,52 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
 
     # Two sets of a and b pairs are at most 2 * min(a, b) / (a + b) alike.
     reach = (2 - least_dice) / least_dice * (1 + 1e-9)
-    sizes = [len(r["pairs"]) for r in known]
     telling = _telling_pairs([r["pairs"] for r in known], reach)
+    # Stored, so that all texts are searched once and each keeps its number.
+    folder = run_folder(spark, "licences")
+    docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+        normalised(F.col("text")).alias("text"),
+    ).filter(F.col("text").rlike(telling)).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+
+    passages = _alike_passages(texts, known, telling, reach, least_dice)
+    groups: list[list[tuple[int, Row]]] = []
+    for n, row in sorted((len(normalised_words(templates[r["place"]][1])), r) for r in known):
+        if not groups or n > groups[-1][-1][0] * reach * reach:
+            groups.append([])
+        groups[-1].append((n, row))
+    runs = reduce(DataFrame.union, [_alike_runs(texts, group, reach, least_dice) for group in groups])
+    passages = passages.groupBy("row").agg(F.collect_list(F.struct("line", "licence", "dice")).alias("passages"))
+    order = F.struct((-F.col("dice")).alias("unlike"), "start", "end", "licence", "dice")
+    runs = runs.groupBy("row").agg(F.array_sort(F.collect_list(order)).alias("runs"))
+
+    line_of_word = F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.transform(_words(line), lambda w: i)))
+    found = texts.join(passages, "row", "left").join(runs, "row", "left").filter("passages is not null or runs is not null")
+    found = found.select(
+        "doc_id", F.coalesce("passages", F.array().cast("array<struct<line:int,licence:string,dice:double>>")).alias("passages"),
+        F.coalesce("runs", F.array().cast("array<struct<unlike:double,start:int,end:int,licence:string,dice:double>>")).alias("runs"),
+        F.explode(F.array(line_of_word)).alias("lines"),
+    )
+    apart = F.filter("runs", lambda r: ~F.exists("passages", lambda p: (p["line"] == -1) | p["line"].between(
+        F.get("lines", r["start"]), F.get("lines", r["end"] - 1))))
+    named = lambda r: F.struct(F.get("lines", r["start"]).alias("line"), r["licence"].alias("licence"), r["dice"].alias("dice"))
+    chosen = F.transform(F.aggregate(apart, F.slice("runs", 1, 0), _add_apart), named)
+    return found.select("doc_id", F.inline(F.concat("passages", chosen)))
+
+
+def normalised_words(text: str) -> list[str]:
+    """Words of a template, as ``normalised`` parts them."""
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def _words(passage: Column) -> Column:
+    return F.filter(F.split(passage, "[ \n]+"), lambda w: w != "")
+
+
+def _alike_passages(texts: DataFrame, known: list[Row], telling: str, reach: float, least_dice: float) -> DataFrame:
+    """Lines and whole texts that are like a template: ``row, line, dice, place, licence``."""
+    sizes = [len(r["pairs"]) for r in known]
     lines = F.split("text", "\n")
     whole = F.when(F.size(lines) > 1, F.array(F.struct(F.lit(-1).alias("line"), F.col("text").alias("passage"))))
     each = F.transform(lines, lambda line, i: F.struct(i.alias("line"), line.alias("passage")))
@@ -89,80 +136,76 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     fitting = lambda s: blanks(s["passage"]).between(
         min(sizes) / reach - 2, max(sizes) * reach * 2 + 2
     )
-    best = _most_alike(known, reach)
-    texts = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-        normalised(F.col("text")).alias("text"),
-    ).filter(F.col("text").rlike(telling))
-    passages = texts.select("row", "doc_id", F.explode(
+    passages = texts.select("row", F.explode(
         F.filter(F.concat(each, F.coalesce(whole, F.array().cast("array<struct<line:int,passage:string>>"))), fitting)
     ).alias("part")).filter(F.col("part.passage").rlike(telling))
-    passages = passages.select(
-        "row", "doc_id", "part.line", F.col("part.line").alias("last"), F.lit(-1).alias("start"), F.lit(-1).alias("end"),
-        "part.passage",
-    )
-    # Notices and whole licences are too different in size to be alike, so each have their own telling pairs.
-    groups: list[list[tuple[int, list[str]]]] = []
-    for n, pairs in sorted((len(normalised_words(templates[r["place"]][1])), r["pairs"]) for r in known):
-        if not groups or n > groups[-1][-1][0] * reach * reach:
-            groups.append([])
-        groups[-1].append((n, pairs))
-    for group in groups:
-        lengths = sorted({n for n, _ in group})
-        passages = passages.union(_runs(texts, _telling_pairs([pairs for _, pairs in group], reach), lengths))
     # As a generator, so that the pairs are made once and not again in every comparison.
-    found = (
-        passages.select("row", "doc_id", "line", "last", "start", "end", F.explode(F.array(word_bigrams(F.col("passage")))).alias("pairs"))
-        .select("row", "doc_id", "line", "last", "start", "end", F.inline(F.filter(F.array(best), lambda b: b["dice"] >= least_dice)))
-    )
-    hit = F.struct((F.col("start") >= 0).alias("run"), (-F.col("dice")).alias("unlike"), "start", "end", "line", "last", "licence", "dice")
-    return (
-        found.groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(hit)).alias("hits"))
-        .select("doc_id", F.explode(F.aggregate("hits", F.slice("hits", 1, 0), _add_apart)).alias("hit"))
-        .select("doc_id", "hit.line", "hit.licence", "hit.dice")
-    )
+    pairs = passages.select("row", "part.line", F.explode(F.array(word_bigrams(F.col("part.passage")))).alias("pairs"))
+    common = [F.size(F.array_intersect("pairs", F.lit(r["pairs"]))) for r in known]
+    best = _most_alike(known, F.size("pairs"), common, reach)
+    return pairs.select("row", "line", F.inline(F.filter(F.array(best), lambda b: b["dice"] >= least_dice)))
 
 
-def normalised_words(text: str) -> list[str]:
-    """Words of a template, as ``normalised`` parts them."""
-    return re.findall(r"[^\W_]+", text.lower())
-
+def _alike_runs(texts: DataFrame, group: list[tuple[int, Row]], reach: float, least_dice: float) -> DataFrame:
+    """Runs of as many words as one of the templates has that are like one: ``row, start, end, licence, dice``.
 
-def _runs(texts: DataFrame, telling: str, lengths: list[int]) -> DataFrame:
-    """Every run of one of the ``lengths`` in words that holds a telling pair."""
-    words = F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.transform(
-        F.filter(F.split(line, " "), lambda w: w != ""), lambda w: F.struct(i.alias("line"), w.alias("word")))))
-    word = lambda i: F.get("words", i)["word"]
-    pair_at = lambda i: F.concat(word(i), F.lit(" "), word(i + 1)).rlike(telling)
-    none = F.array().cast("array<struct<start:int,end:int>>")
-
-    def of_length(n: int, i: Column) -> Column:
-        low, high = F.greatest(i - n + 2, F.lit(0)), F.least(i, F.size("words") - n)
-        span = lambda s: F.struct(s.alias("start"), (s + n).alias("end"))
-        return F.when(low <= high, F.transform(F.sequence(low, high), span)).otherwise(none)
-
-    around = lambda i: F.concat(*[of_length(n, i) for n in lengths])
-    run = lambda s: F.struct(
-        F.get("words", s["start"])["line"].alias("line"), F.get("words", s["end"] - 1)["line"].alias("last"),
-        s["start"].alias("start"), s["end"].alias("end"),
-        F.array_join(F.slice("words", s["start"] + 1, s["end"] - s["start"])["word"], " ").alias("passage"),
+    A text is searched in pieces that overlap by the longest template. A pair of words counts
+    in the runs that start after its last occurrence and up to itself, so running sums over the
+    starts give each run's different pairs, and those it shares with each template.
+    """
+    lengths, known = sorted({n for n, _ in group}), [row for _, row in group]
+    stride = 4 * lengths[-1]
+    holders: dict[str, list[int]] = {}
+    for t, row in enumerate(known):
+        for pair in row["pairs"]:
+            holders.setdefault(pair, []).append(t)
+    needed = min(math.ceil(len(row["pairs"]) / reach) for row in known)
+
+    all_pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    piece = lambda first: F.struct(
+        first.alias("first"), F.slice("pairs", first + 1, F.lit(stride + lengths[-1] - 2)).alias("pairs"))
+    pieces = (
+        texts.select("row", F.explode(F.array(_words(F.col("text")))).alias("words")).filter(F.size("words") > 1)
+        .select("row", F.explode(F.array(F.slice(all_pairs, F.lit(1), F.size("words") - 1))).alias("pairs"))
+        .select("row", F.explode(F.transform(F.sequence(F.lit(0), F.size("pairs") - 1, F.lit(stride)), piece)).alias("piece"))
+        .select("row", "piece.*")
+        .filter(F.size(F.array_intersect("pairs", F.lit(sorted(holders)))) >= needed)
+    )
+    # One row per pair of the templates, a few thousand at most.
+    holders_of = F.broadcast(texts.sparkSession.createDataFrame(list(holders.items()), "pair string, holders array<int>"))
+    before = Window.partitionBy("row", "first", "pair").orderBy("at")
+    pairs = (
+        pieces.select("row", "first", (F.size("pairs") + 1).alias("n_words"), F.posexplode("pairs").alias("at", "pair"))
+        .repartition("row", "first")
+        .withColumn("earlier", F.coalesce(F.lag("at").over(before), F.lit(-1)))
+        .join(holders_of, "pair", "left")
     )
-    # Generators again, so that the words are parted once.
-    return (
-        texts.filter(F.col("text").rlike(telling)).select("row", "doc_id", F.explode(F.array(words)).alias("words")).filter(F.size("words") > 1)
-        .select("row", "doc_id", "words", F.explode(F.array(
-            F.filter(F.sequence(F.lit(0), F.size("words") - 2), pair_at))).alias("at"))
-        .select("row", "doc_id", F.explode(F.transform(F.array_distinct(F.flatten(F.transform("at", around))), run)).alias("run"))
-        .select("row", "doc_id", "run.*")
+    step = lambda n, start, sign: F.struct(F.lit(n).alias("n"), start.alias("start"), F.lit(sign).alias("sign"))
+    steps = [step(n, F.greatest(F.col("earlier") + 1, F.col("at") - n + 2, F.lit(0)), 1) for n in lengths]
+    steps += [step(n, F.col("at") + 1, -1) for n in lengths]
+    changes = pairs.select("row", "first", "n_words", "holders", F.inline(F.array(*steps))).groupBy(
+        "row", "first", "n_words", "n", "start"
+    ).agg(F.sum("sign").alias("size"), *[
+        F.sum(F.when(F.array_contains("holders", t), F.col("sign")).otherwise(0)).alias(f"common{t}") for t in range(len(known))
+    ])
+    so_far = Window.partitionBy("row", "first", "n").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    sums = [F.sum(c).over(so_far).alias(c) for c in ["size", *[f"common{t}" for t in range(len(known))]]]
+    runs = changes.select("row", "first", "n_words", "n", "start", *sums).filter(
+        (F.col("start") < stride) & (F.col("start") + F.col("n") <= F.col("n_words"))
     )
+    best = _most_alike(known, F.col("size"), [F.col(f"common{t}") for t in range(len(known))], reach)
+    runs = runs.select("row", "first", "start", "n", F.inline(F.filter(F.array(best), lambda b: b["dice"] >= least_dice)))
+    # A run is never chosen over a shorter one that it holds and that is as much like a template.
+    shorter = Window.partitionBy("row", "first", "start").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("rival", F.max("dice").over(shorter)).filter("rival is null or dice > rival")
+    start = F.col("first") + F.col("start")
+    return runs.select("row", start.alias("start"), (start + F.col("n")).alias("end"), "licence", "dice")
 
 
-def _add_apart(kept: Column, hit: Column) -> Column:
-    """``kept`` with ``hit``, unless that is a run of words that touches one of them."""
-    touches = lambda k: F.when(
-        k["run"], (k["start"] < hit["end"]) & (hit["start"] < k["end"])
-    ).otherwise((k["line"] == -1) | k["line"].between(hit["line"], hit["last"]))
-    return F.when(hit["run"] & F.exists(kept, touches), kept).otherwise(F.concat(kept, F.array(hit)))
+def _add_apart(kept: Column, run: Column) -> Column:
+    """``kept`` with ``run``, unless that overlaps one of them."""
+    overlaps = lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"])
+    return F.when(F.exists(kept, overlaps), kept).otherwise(F.concat(kept, F.array(run)))
 
 
 def _telling_pairs(templates: list[list[str]], reach: float) -> str:
@@ -183,15 +226,16 @@ def _telling_pairs(templates: list[list[str]], reach: float) -> str:
     return "(?:^|[ \n])(?:" + "|".join(starts) + ")"
 
 
-def _most_alike(known: list, reach: float) -> Column:
-    """Template with the greatest Dice coefficient to ``pairs`` among those of a fitting size."""
-    size = F.size("pairs")
+def _most_alike(known: list[Row], size: Column, common: list[Column], reach: float) -> Column:
+    """Template with the greatest Dice coefficient to ``size`` pairs among those of a fitting size.
+
+    ``common`` counts the pairs shared with each of the ``known`` templates.
+    """
     scores = []
-    for place, row in enumerate(known):
+    for row, shared in zip(known, common):
         n = len(row["pairs"])
-        common = F.size(F.array_intersect("pairs", F.lit(row["pairs"])))
-        dice = F.when(size.between(n / reach, n * reach), 2.0 * common / (size + n)).otherwise(0.0)
-        scores.append(F.struct(dice.alias("dice"), F.lit(-place).alias("place"), F.lit(row["licence"]).alias("licence")))
+        dice = F.when(size.between(n / reach, n * reach), 2.0 * shared / (size + n)).otherwise(0.0)
+        scores.append(F.struct(dice.alias("dice"), F.lit(-row["place"]).alias("place"), F.lit(row["licence"]).alias("licence")))
     return F.array_max(F.array(*scores))
 
 

@@ -432,3 +432,12 @@ def test_long_runs_of_characters_cost_little():
     assert list(personal_data.find_codes("a/" * 500_000)) == []
     code = "x9-" * 100_000 + "7"
     assert list(personal_data.find_codes(f"code ({code}), u@x1234 é12345 a.b1c2d3.")) == [(6, 6 + len(code)), (len(code) + 24, len(code) + 32)]
+
+
+def test_many_licence_texts_in_one_document(spark):
+    """Two hundred whole licence texts one after the other, as in files of third-party notices."""
+    names, whole = zip(*licences.TEXTS[:3])
+    text = "\n".join(f"Part {i} of the program.\n{whole[i % 3]}" for i in range(200))
+    got = licences.scan_licences(docs_of(spark, [text, "short"])).collect()
+    assert sorted((r.line, r.licence) for r in got if r.dice == 1) == sorted(
+        (i + 1 + sum(whole[k % 3].count("\n") + 1 for k in range(i)), names[i % 3]) for i in range(200))
