@@ -130,16 +130,32 @@ class RuleStats:
     rejected: float
 
 
-def measure(rules: dict[str, Callable[[Document], bool]], texts: list[str | None]) -> list[RuleStats]:
-    """Mean seconds and share of rejections of each rule over ``texts``."""
-    docs = [Document(t) for t in texts]
-    out = []
-    for name, rule in rules.items():
-        begun = time.perf_counter()
-        rejected = sum(rule(d) for d in docs)
-        n = max(len(docs), 1)
-        out.append(RuleStats(name, (time.perf_counter() - begun) / n, rejected / n))
-    return out
+def _try_rules(rules: dict[str, Callable[[Document], bool]]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            docs = [Document(t) for t in batch["text"]]
+            docs = [d for d in docs if not fails_base(d, d.n_repeat_words())]
+            rows = []
+            for name, rule in rules.items():
+                begun = time.perf_counter()
+                rejected = sum(rule(d) for d in docs)
+                rows.append((name, len(docs), time.perf_counter() - begun, rejected))
+            yield pd.DataFrame(rows, columns=["name", "docs", "seconds", "rejected"])
+
+    return run
+
+
+def measure(docs: DataFrame, rules: dict[str, Callable[[Document], bool]], sample_docs: int = SAMPLE_DOCS) -> list[RuleStats]:
+    """Mean seconds and share of rejections of each rule over about ``sample_docs`` random rows of ``docs (text)``.
+
+    Only rows that reach the rules count, so those too short or too repetitive do not. The rules are
+    tried where the rows lie; their sums alone are fetched. Without such rows there are no figures.
+    """
+    share = min(1.0, sample_docs / max(docs.count(), 1))
+    tried = docs.select("text").sample(share, seed=1).mapInPandas(
+        _try_rules(rules), "name string, docs long, seconds double, rejected long")
+    sums = tried.groupBy("name").agg(F.sum("docs").alias("docs"), F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected"))
+    return [RuleStats(r["name"], r["seconds"] / r["docs"], r["rejected"] / r["docs"]) for r in sums.filter("docs > 0").collect()]
 
 
 def order_rules(stats: list[RuleStats]) -> list[str]:
@@ -173,13 +189,13 @@ def judge_documents(docs: DataFrame, rules: dict[str, Callable[[Document], bool]
                     sample_docs: int = SAMPLE_DOCS) -> DataFrame:
     """Word and line statistics of each document, and whether the rules keep it.
 
-    ``docs`` needs ``doc_id`` and ``text``. The order of the rules comes from
-    ``sample_docs`` documents at most. A NULL text is an empty one and is rejected as
+    ``docs`` needs ``doc_id`` and ``text``. The order of the rules comes from a random
+    sample of about ``sample_docs`` documents. A NULL text is an empty one and is rejected as
     too short. One row is returned per input row.
     """
     docs = docs.select(id_text("doc_id"), "text")
-    texts = [r["text"] for r in docs.select("text").limit(sample_docs).collect()]
-    ordered = [rules[name] for name in order_rules(measure(rules, texts))]
+    order = order_rules(measure(docs, rules, sample_docs)) or list(rules)
+    ordered = [rules[name] for name in order]
     schema = "doc_id string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean"
     return docs.mapInPandas(_judge(ordered), schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 

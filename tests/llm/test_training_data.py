@@ -269,7 +269,18 @@ def test_quality_counts_equal_plain_python(spark):
             len(lines) - len(set(lines)), len(repeated),
         )
         assert r.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
-        assert not (r.kept and r.base_failed)
+        doc = quality.Document(text)
+        assert r.kept == (not r.base_failed and not any(rule(doc) for rule in quality.RULES.values()))
+
+
+def test_rules_are_measured_on_documents_from_the_whole_table(spark):
+    """The first half is too short for the rules; a quarter of the others shouts."""
+    said = "Every word of this one is a different one from those before"
+    texts = ["short"] * 4000 + [said.upper() if i % 4 == 0 else said for i in range(4000)]
+    stats = {s.name: s for s in quality.measure(docs_of(spark, texts), quality.RULES, 2000)}
+    assert set(stats) == set(quality.RULES)
+    assert abs(stats["shouting"].rejected - 0.25) < 0.08 and stats["symbols"].rejected == 0
+    assert quality.measure(docs_of(spark, ["short"]), quality.RULES) == []
 
 
 def test_rules_run_by_rejections_per_cost():
