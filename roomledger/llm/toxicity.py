@@ -23,9 +23,7 @@ from roomledger.sources.tables import read_table
 
 #: The fit uses about this many labelled documents at most, drawn by a hash of their id.
 TRAIN_DOCS = 20_000
-#: Words and word beginnings the classifier weighs at most.
-MOST_FEATURES = 3_000
-#: Evidence (likelihood-ratio statistic) a feature needs to be weighed.
+#: Evidence (likelihood-ratio statistic) a word or word beginning needs to be weighed; all that have it are.
 LEAST_EVIDENCE = 10.0
 PREFIXES = (4, 5, 6)
 
@@ -162,7 +160,7 @@ def train(docs: DataFrame, labels: DataFrame, penalty: float = 10.0, train_docs:
     """Fit a :class:`Model` on the documents that ``labels (doc_id, toxic)`` covers.
 
     About ``train_docs`` labelled documents are used at most, drawn by a hash of
-    their id; only counts of the strongest features and those documents' feature
+    their id; only counts of the telling features and those documents' feature
     numbers reach the driver. ``penalty`` weighs the score changes under identity
     swaps. NULL labels and texts are left out; a document labelled twice counts as
     toxic if any label says so. With one kind of documents only, every text scores as
@@ -197,14 +195,9 @@ def train(docs: DataFrame, labels: DataFrame, penalty: float = 10.0, train_docs:
         return some + rest
 
     evidence = 2 * (surprise(F.col("toxic"), toxic) + surprise(F.col("other"), other))
-    strongest = (
-        counts.filter("toxic + other >= 3")
-        .withColumn("evidence", evidence)
-        .filter(F.col("evidence") >= LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(MOST_FEATURES)
-    )
-    chosen = strongest.toPandas()
+    # As many as the labelled sample has telling words, however large the corpus is.
+    telling = counts.filter("toxic + other >= 3").filter(evidence >= LEAST_EVIDENCE)
+    chosen = telling.toPandas().sort_values("feature", ignore_index=True)
     names = chosen["feature"].tolist()
     if not names:
         # Nothing tells the classes apart, so no text is more suspect than the others.

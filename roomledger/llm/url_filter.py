@@ -3,7 +3,7 @@
 URLs that a rule allows or blocks teach two variable-order Markov models how
 accepted and rejected URLs are spelled. A URL without a rule is judged by the
 difference of its log-likelihoods per character, against a threshold calibrated
-on the URLs that have one.
+on URLs that have one but were kept from the models.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ RULES = {
 ORDER = 4
 #: Stand before and after a URL, so that its start and end are learnt too.
 START, END = "\u0002", "\u0003"
+#: One in so many URLs is kept from the models, to calibrate the threshold on.
+KEPT_BACK = 5
 #: Steps in which thresholds are tried during calibration.
 STEPS = 400
 
@@ -119,8 +121,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
 
     ``verdict`` is the rule's or, without one, ``allow`` where the language models'
     ``score`` reaches the threshold, else ``block``. A URL that is NULL or has no host
-    and path is blocked. Without URLs of both verdicts to learn from, the
-    threshold is 0.
+    and path is blocked. The threshold is 0, where both models find a URL equally
+    likely, unless URLs of both verdicts were kept back to calibrate it on.
     """
     spark = pages.sparkSession
     folder = run_folder(spark, "url_filter")
@@ -133,16 +135,18 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     texts = parts.filter("text <> ''").groupBy("text").agg(
         F.sum((ruled == "allow").cast("long")).alias("accepted"), F.sum((ruled == "block").cast("long")).alias("rejected")
     ).fillna(0)
+    kept_back = F.pmod(F.xxhash64("text"), F.lit(KEPT_BACK)) == 0
     grams = _grams(texts)
+    # What only URLs without a verdict or kept back hold is counted as never seen.
     grams.groupBy("gram").agg(
-        F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")
+        *[F.sum(F.when(kept_back, 0).otherwise(F.col(c))).alias(c) for c in ("accepted", "rejected")]
     ).write.parquet(f"{folder}/counts")
     ratios = _log_ratios(spark.read.parquet(f"{folder}/counts"))
     grams.join(ratios, "gram").groupBy("text").agg(
         F.avg("ratio").alias("score"), F.first("accepted").alias("accepted"), F.first("rejected").alias("rejected")
     ).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
-    least = _threshold(scores.filter("accepted + rejected > 0"))
+    least = _threshold(scores.filter("accepted + rejected > 0").filter(kept_back))
     learnt = F.when(F.col("score") >= least, "allow").otherwise("block")
     return parts.join(scores.select("text", "score"), "text", "left").select(
         "page_id", "host", "path", "rule", F.coalesce(ruled, learnt).alias("verdict"), "score"
