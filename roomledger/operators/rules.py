@@ -44,23 +44,30 @@ def room_flags(rooms: DataFrame) -> DataFrame:
     )
 
 
+def _student_checks() -> list[tuple[str, str, Column]]:
+    """Checks of a student's own values."""
+    return [
+        ("null", "id", F.col("id").isNull()),
+        ("range", "id", ~in_int_range(F.col("id"))),
+        ("length", "name", char_length_rtrim(F.col("name")) > STUDENT_NAME_LENGTH),
+        ("date", "birthday", F.col("birthday").isNotNull() & parse_birthday(F.col("birthday")).isNull()),
+        ("enum", "sex", F.col("sex").isNotNull() & normalize_sex(F.col("sex")).isNull()),
+    ]
+
+
+def student_value_flags(students: DataFrame) -> DataFrame:
+    """Students with ``_bad``: the rules each breaks by its own values, whatever rooms there are."""
+    return students.withColumn("_bad", _flags(*_student_checks()))
+
+
 def student_flags(students: DataFrame, valid_room_ids: DataFrame) -> DataFrame:
     """Students with ``_bad``: the rules each breaks, the foreign key against ``valid_room_ids``."""
     known = valid_room_ids.select(F.col(valid_room_ids.columns[0]).alias("_room")).withColumn(
         "_known", F.lit(True)
     )
     joined = students.join(known, refers(students["room"], known["_room"], students["id"]), "left")
-    return joined.withColumn(
-        "_bad",
-        _flags(
-            ("null", "id", F.col("id").isNull()),
-            ("range", "id", ~in_int_range(F.col("id"))),
-            ("length", "name", char_length_rtrim(F.col("name")) > STUDENT_NAME_LENGTH),
-            ("date", "birthday", F.col("birthday").isNotNull() & parse_birthday(F.col("birthday")).isNull()),
-            ("enum", "sex", F.col("sex").isNotNull() & normalize_sex(F.col("sex")).isNull()),
-            ("foreign_key", "room", F.col("room").isNotNull() & F.col("_known").isNull()),
-        ),
-    ).drop("_room", "_known")
+    foreign_key = ("foreign_key", "room", F.col("room").isNotNull() & F.col("_known").isNull())
+    return joined.withColumn("_bad", _flags(*_student_checks(), foreign_key)).drop("_room", "_known")
 
 
 def add_repeat_check(flagged: DataFrame) -> DataFrame:
