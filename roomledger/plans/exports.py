@@ -20,7 +20,7 @@ from roomledger.sources.files import (
     read_xml_text,
     stringify,
     write_json,
-    write_json_document,
+    write_nested_document,
     write_xml,
 )
 from roomledger.sources.json_uploads import inspect_body
@@ -37,17 +37,20 @@ REPORTS = {
 }
 
 
-def nested_rooms(spark: SparkSession, base: str) -> DataFrame:
-    """Current rooms ``(id, name, students)``, each with its current students in upload order.
+def declared_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Current rooms ``(id, name)`` and current students, values as sent; both inputs read with their declared schemas."""
+    rooms = current_rooms(read_table(spark, base, "room_uploads", declared=True)).select("id", "name")
+    return rooms, current_students(read_table(spark, base, "student_uploads", declared=True))
 
-    Students keep their values as sent. Both inputs are read with their
-    declared schemas.
-    """
-    rooms = current_rooms(read_table(spark, base, "room_uploads", declared=True))
-    students = current_students(read_table(spark, base, "student_uploads", declared=True))
-    return nest(
-        rooms.select("id", "name"), students, "id", "room", "upload_seq", STUDENT_FIELDS, "students"
-    )
+
+def nest_students(rooms: DataFrame, students: DataFrame) -> DataFrame:
+    """Rooms ``(id, name, students)``, each with its students in upload order."""
+    return nest(rooms, students, "id", "room", "upload_seq", STUDENT_FIELDS, "students")
+
+
+def nested_rooms(spark: SparkSession, base: str) -> DataFrame:
+    """Current rooms, each with its current students."""
+    return nest_students(*declared_tables(spark, base))
 
 
 def merge_export(
@@ -55,16 +58,19 @@ def merge_export(
 ) -> DataFrame:
     """Nest current students under their rooms and write them as JSON or XML, overwriting.
 
+    In the JSON document each student is a line of its own, so a room may have any number of them.
     Returns one row per room with its students as a JSON array text.
     """
     check_format(fmt)
     out = out or f"{run_folder(spark, 'merge_export')}/result"
-    # Nested once; the document and the result are both made from the stored rows.
-    stored = f"{run_folder(spark, 'merge_export')}/nested"
-    nested_rooms(spark, base).write.parquet(stored)
-    nested = spark.read.parquet(stored)
+    # Found once; the document and the result are both made from the stored rows.
+    stored = run_folder(spark, "merge_export")
+    for name, rows in zip(("rooms", "students"), declared_tables(spark, base)):
+        rows.write.parquet(f"{stored}/{name}")
+    rooms, students = (spark.read.parquet(f"{stored}/{name}") for name in ("rooms", "students"))
+    nested = nest_students(rooms, students)
     if fmt == "json":
-        write_json_document(nested, out, "id")
+        write_nested_document(rooms, students, out, "id", "room", ["upload_seq", "id"], STUDENT_FIELDS, "students")
     else:
         write_xml(nested, out)
     return nested.select(

@@ -5,7 +5,8 @@ its target folder. A JSON target holds files that are each one JSON array of
 record objects: the records are serialised by ``to_json`` on the JVM and each
 partition is framed as an array by a small Arrow-batched step that only adds
 ``[``, ``,`` and ``]`` around the lines, so no partition is ever held as one
-value. :func:`write_json_document` writes a single array over all files instead.
+value. :func:`write_json_document` and :func:`write_nested_document` write a single array over
+all files instead.
 XML text needs no framing and goes straight to the text writer.
 """
 
@@ -93,12 +94,47 @@ def write_json_document(df: DataFrame, path: str, key: str, ascii_only: bool = T
     The files, joined in order of their names, form the document, so it is written in
     parallel however large it is.
     """
-    spark = df.sparkSession
     least = df.agg(F.min(key)).first()[0]
     comma = F.when(F.col(key) == F.lit(least), "").otherwise(",")
     rows = df.orderBy(key).select(F.concat(comma, record_json(df, ascii_only)).alias("value"))
-    ends = [spark.createDataFrame([(end,)], "value string").coalesce(1) for end in "[]"]
-    ends[0].union(rows).union(ends[1]).write.mode("overwrite").text(path)
+    _write_array(rows, path)
+
+
+def _write_array(lines: DataFrame, path: str) -> None:
+    """Write the sorted ``value`` lines of an array between its brackets, overwriting ``path``."""
+    ends = [lines.sparkSession.createDataFrame([(end,)], "value string").coalesce(1) for end in "[]"]
+    ends[0].union(lines).union(ends[1]).write.mode("overwrite").text(path)
+
+
+def write_nested_document(
+    parent: DataFrame, child: DataFrame, path: str, pk: str, fk: str, order_by: list[str], fields: list[str], into: str,
+    ascii_only: bool = True,
+) -> None:
+    """Write parents, each with its children in the field ``into``, as one JSON array, overwriting ``path``.
+
+    Parents go by their unique ``pk``, a parent's children by ``order_by``, which must tell them apart. Each
+    is a line of its own, sorted over all files, so a parent may have any number of children. The
+    files, joined in order of their names, form the document.
+    """
+    least = parent.agg(F.min(pk)).first()[0]
+    place = F.struct(*order_by)
+    first = child.groupBy(F.col(fk).alias("_pk")).agg(F.min(place).alias("_first"))
+    known = parent.select(F.col(pk).alias("_pk")).join(first, "_pk")
+    line = lambda part, order, text: [F.col("_pk"), F.lit(part).alias("_part"), order.alias("_order"), text.alias("value")]
+
+    opened = F.concat(F.regexp_replace(record_json(parent, ascii_only), r"\}$", ""), F.lit(f',"{into}":['))
+    comma = F.when(F.col(pk) == F.lit(least), "").otherwise(",")
+    parents = parent.withColumns({"_pk": F.col(pk), "_text": F.concat(comma, opened)})
+    children = child.withColumns({"_pk": F.col(fk), "_text": record_json(child.select(*fields), ascii_only), "_at": place})
+    children = children.join(known, "_pk")
+    none = F.lit(None).cast(children.schema["_at"].dataType)
+    comma = F.when(F.col("_at") == F.col("_first"), "").otherwise(",")
+    lines = (
+        parents.select(*line(0, none, F.col("_text")))
+        .union(children.select(*line(1, F.col("_at"), F.concat(comma, "_text"))))
+        .union(parents.select(*line(2, none, F.lit("]}"))))
+    )
+    _write_array(lines.orderBy("_pk", "_part", "_order").select("value"), path)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:

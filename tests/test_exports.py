@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from roomledger.functions.xml import render_record
 from roomledger.plans import exports
-from roomledger.sources.files import export, read_export, read_json, read_xml_text, write_json, write_json_document, write_xml
+from roomledger.sources.files import export, read_export, read_json, read_xml_text, write_json, write_json_document, write_nested_document, write_xml
 
 ROOM_SCHEMA = (
     "id bigint, name string, students array<struct<birthday string, id bigint, name string, "
@@ -168,6 +168,28 @@ def test_json_document_of_no_rows(spark, scratch):
     assert json.loads("".join(open(p).read() for p in sorted(glob.glob(f"{scratch}/none/part-*")))) == []
 
 
+def test_nested_document_parts_a_parent_over_files(spark, scratch):
+    """Made-up rooms: one with most students, one without any, students of no room."""
+    parent = spark.createDataFrame([(2, "é}"), (1, None), (3, "c")], "id long, name string")
+    child = [(i, None if i % 50 == 0 else 9 if i % 50 == 1 else 3 if i % 50 == 2 else 2, i // 2) for i in range(3000)]
+    table = spark.createDataFrame(child, "id long, room long, seq long").repartition(5)
+    # So few rows would otherwise be put into one file.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        write_nested_document(parent, table, f"{scratch}/n", "id", "room", ["seq", "id"], ["id", "room"], "students")
+    finally:
+        spark.conf.unset(merging)
+    files = [open(p).read() for p in sorted(glob.glob(f"{scratch}/n/part-*"))]
+    of = lambda room: [{"id": i, "room": r} for i, r, _ in child if r == room]
+    assert json.loads("".join(files)) == [
+        {"id": 1, "name": None, "students": []}, {"id": 2, "name": "é}", "students": of(2)}, {"id": 3, "name": "c", "students": of(3)}
+    ]
+    assert sum('"room":2' in text for text in files) > 1
+    write_nested_document(parent.limit(0), table, f"{scratch}/n", "id", "room", ["seq", "id"], ["id", "room"], "students")
+    assert json.loads("".join(open(p).read() for p in sorted(glob.glob(f"{scratch}/n/part-*")))) == []
+
+
 def test_xml_document_layout_round_trip(spark, scratch):
     import xml.etree.ElementTree as ET
 
