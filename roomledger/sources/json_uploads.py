@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -45,6 +46,9 @@ NOT_JSON = "not_json"
 NOT_ARRAY = "not_array"
 BAD_ELEMENT = "bad_element"
 
+#: Characters of file bodies that a worker holds parsed at once, or one longer body.
+PARSED_AT_ONCE = 1_000_000
+
 _DIGITS = re.compile(r"[0-9]+")
 _INTEGER = re.compile(r"-?[0-9]+")
 _LONG_MAX = 2**63 - 1
@@ -137,13 +141,26 @@ def _inspect(body: str | None) -> dict:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _pieces(bodies: pd.Series, most: int) -> Iterator[pd.Series]:
+    """``bodies`` in runs that end once they have ``most`` characters."""
+    start = size = 0
+    for end, body in enumerate(bodies, 1):
+        size += len(body or "")
+        if size >= most or end == len(bodies):
+            yield bodies.iloc[start:end]
+            start, size = end, 0
+
+
 @pandas_udf(INSPECT_TYPE)
-def inspect_body(bodies: pd.Series) -> pd.DataFrame:
-    """Vectorised :func:`inspect_text` over a batch of file bodies."""
-    out = [inspect_text(b) for b in bodies]
-    return pd.DataFrame(
-        {"reason": [o["reason"] for o in out], "records": [o["records"] for o in out]}
-    )
+def inspect_body(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """:func:`inspect_text` over batches of file bodies.
+
+    Parsed records take many times the room of their text, so few files are held parsed at once.
+    """
+    for bodies in batches:
+        for piece in _pieces(bodies, PARSED_AT_ONCE):
+            out = [inspect_text(b) for b in piece]
+            yield pd.DataFrame({"reason": [o["reason"] for o in out], "records": [o["records"] for o in out]})
 
 
 def digest(body: Column) -> Column:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from roomledger.plans import ingest
 from roomledger.plans.ingest import ingest_files, ingest_result, landed_records
+from roomledger.sources import json_uploads
 from roomledger.sources.json_uploads import inspect_text
 
 # Made-up upload bodies, one for each way a file can be bad.
@@ -249,3 +251,14 @@ def test_ingest_resumes_after_a_stop_before_the_first_ledger_row(spark, scratch)
 
     os.makedirs(f"{scratch}/ledger/run=1/_temporary")
     assert read_ledger(spark, scratch).count() == 0
+
+
+def test_few_files_are_held_parsed_at_once():
+    # Made-up bodies: 40 of 100,000 characters, an empty one and one of three million.
+    body = '[{"id": 1, "name": "' + "x" * 99_970 + '"}]'
+    bodies = pd.Series([body] * 40 + [None, '[{"id": 2, "name": "' + "y" * 3_000_000 + '"}]'])
+    pieces = list(json_uploads.inspect_body.func(iter([bodies])))
+    assert max(map(len, pieces)) <= 11
+    found = pd.concat(pieces)
+    assert [r and r[0]["id"] for r in found["records"]] == [1] * 40 + [None, 2]
+    assert found["reason"].tolist() == [None] * 40 + ["empty", None]
