@@ -7,7 +7,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -104,19 +104,17 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     with one character more than another is equal to it without that character. So names meet in
     small groups by what is left of them, and no pairs are compared.
     """
-    place = F.sequence(F.lit(1), F.length("compared"))
     rest = lambda i: F.concat(F.substring("compared", F.lit(1), i - 1), F.substring("compared", i + 1, F.length("compared")))
-    key = lambda place, text, whole: F.struct(place.alias("place"), text.alias("rest"), F.lit(whole).alias("whole"))
-    keys = F.concat(
-        F.array(key(F.lit(0), F.col("compared"), True)),
-        F.transform(place, lambda i: key(F.lit(0), rest(i), False)),
-        F.transform(place, lambda i: key(i, rest(i), False)),
+    # Place 0 stands for the whole name.
+    left = F.transform(
+        F.sequence(F.lit(0), F.length("compared")),
+        lambda i: F.struct(i.alias("place"), F.when(i == 0, F.col("compared")).otherwise(rest(i)).alias("rest")),
     )
-    groups = names.select("born", "node", F.inline(keys)).groupBy("born", "place", "rest").agg(
-        F.collect_set("node").alias("nodes"), F.max("whole").alias("whole")
-    )
-    linked = groups.filter((F.size("nodes") > 1) & ((F.col("place") > 0) | F.col("whole")))
-    return linked.select(F.array_min("nodes").alias("u"), F.explode("nodes").alias("v")).filter("u <> v")
+    # Both windows below need the rows of a group together, so these are dealt out once.
+    keys = names.select("born", "node", F.inline(left)).repartition("born", "rest")
+    group, same_place = Window.partitionBy("born", "rest"), Window.partitionBy("born", "rest", "place")
+    least = F.when(F.min("place").over(group) == 0, F.min("node").over(group)).otherwise(F.min("node").over(same_place))
+    return keys.select(least.alias("u"), F.col("node").alias("v")).filter("u <> v")
 
 
 def student_duplicates(spark: SparkSession, base: str) -> DataFrame:

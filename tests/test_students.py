@@ -16,6 +16,7 @@ from conftest import data_dir
 from roomledger.operators.events import latest_checkin, unique_events
 from roomledger.plans import releases, students, upload_profile
 from roomledger.plans.reports import load_current
+from roomledger.plans.students import one_edit_links
 
 
 def placed_one_by_one(rooms, people):
@@ -119,3 +120,17 @@ def test_support_cutoff_adds_up(spark):
             assert r.locked_out == below and r.share == below / total
             below += r.students
         assert below == total
+
+
+def test_names_one_edit_apart_are_linked_without_lists(spark):
+    # Made-up names: a replaced, an added and a removed character, and one that is two edits away.
+    names = ["anna", "anne", "annaa", "ana", "bob", "boob", "xyz", "zyx"]
+    rows = spark.createDataFrame([("2000-01-01", n, i) for i, n in enumerate(names)], "born string, compared string, node long")
+    links = one_edit_links(rows)
+    people = {i: i for i in range(len(names))}
+    for u, v in sorted({(r["u"], r["v"]) for r in links.collect()}):
+        a, b = people[u], people[v]
+        people = {n: min(a, b) if p in (a, b) else p for n, p in people.items()}
+    assert people == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4, 5: 4, 6: 6, 7: 7}
+    # The rows of a group are not gathered into lists, which cost twice the shuffled data.
+    assert "collect_set" not in links._jdf.queryExecution().optimizedPlan().toString()
