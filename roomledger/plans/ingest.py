@@ -49,6 +49,14 @@ def judge_files(files: DataFrame) -> DataFrame:
     return inspect_files(files).drop("recs")
 
 
+def listed(ledger: DataFrame, files: DataFrame, *key: str) -> DataFrame:
+    """The ``key`` of those ledger rows that share it with one of ``files``.
+
+    The ledger grows with every run while a run's files stay few, so joins get only this part of it.
+    """
+    return ledger.select(*key).join(files.select(*key), list(key), "left_semi")
+
+
 def choose_loaded(judged: DataFrame, already_loaded: DataFrame | None) -> DataFrame:
     """Mark ``loaded``: valid files whose body is new for their kind.
 
@@ -60,7 +68,7 @@ def choose_loaded(judged: DataFrame, already_loaded: DataFrame | None) -> DataFr
     first = F.row_number().over(w) == 1
     marked = judged.withColumn("loaded", F.col("valid") & first)
     if already_loaded is not None:
-        seen = already_loaded.select("kind", "digest").distinct().withColumn("_seen", F.lit(True))
+        seen = listed(already_loaded, judged, "kind", "digest").distinct().withColumn("_seen", F.lit(True))
         marked = marked.join(seen, ["kind", "digest"], "left").withColumn(
             "loaded", F.col("loaded") & F.col("_seen").isNull()
         ).drop("_seen")
@@ -78,7 +86,7 @@ def ingest_files(spark: SparkSession, files: DataFrame, root: str, run_id: str)
     if ledger is not None:
         # A run started again after a stop ignores what it wrote itself the first time.
         ledger = ledger.filter(F.col("run").cast("string") != F.lit(run_id))
-        files = files.join(ledger.select("file_name"), "file_name", "left_anti")
+        files = files.join(listed(ledger, files, "file_name"), "file_name", "left_anti")
         already = ledger.filter(F.col("loaded"))
     else:
         already = None

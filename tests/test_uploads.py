@@ -262,3 +262,11 @@ def test_few_files_are_held_parsed_at_once():
     found = pd.concat(pieces)
     assert [r and r[0]["id"] for r in found["records"]] == [1] * 40 + [None, 2]
     assert found["reason"].tolist() == [None] * 40 + ["empty", None]
+
+
+def test_only_ledger_rows_of_the_given_files_are_joined(spark):
+    # A made-up ledger of many earlier files; two of the new ones are in it.
+    ledger = spark.range(5000).selectExpr("concat('f', id) as file_name", "if(id % 2 = 0, 'rooms', 'students') as kind")
+    files = spark.createDataFrame([("f7", "rooms"), ("f8", "rooms"), ("new", "rooms"), (None, None)], "file_name string, kind string")
+    assert sorted(r.file_name for r in ingest.listed(ledger, files, "file_name").collect()) == ["f7", "f8"]
+    assert [tuple(r) for r in ingest.listed(ledger, files, "kind", "file_name").collect()] == [("rooms", "f8")]
