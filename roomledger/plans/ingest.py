@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomledger.config import checkpoint_root, run_folder
-from roomledger.sources.json_uploads import explode_records, inspect_files, records_of_kind
+from roomledger.sources.json_uploads import explode_records, few_bodies_at_once, inspect_files, records_of_kind
 from roomledger.sources.tables import read_table
 
 LEDGER_COLUMNS = ["file_name", "batch_id", "kind", "arrived_at", "digest", "valid", "reason",
@@ -92,7 +92,8 @@ def ingest_files(spark: SparkSession, files: DataFrame, root: str, run_id: str)
         already = None
 
     staging = f"{root}/staging/run={run_id}"
-    inspect_files(files).write.mode("overwrite").parquet(staging)
+    with few_bodies_at_once(spark):
+        inspect_files(files).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
 
     judged = choose_loaded(staged.drop("recs"), already)
@@ -232,7 +233,8 @@ def read_upload_files(spark: SparkSession, landing: str, max_files_per_trigger:
 def upload_batch_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Per upload batch: do the loaded students only point at rooms of the loaded rooms file?"""
     checkpoint_root(spark)
-    inspected = inspect_files(read_table(spark, base, "upload_files")).checkpoint()
+    with few_bodies_at_once(spark):
+        inspected = inspect_files(read_table(spark, base, "upload_files")).checkpoint()
     judged = choose_loaded(inspected.drop("recs"), None)
     loaded = judged.filter("loaded").select("file_name")
     records = explode_records(inspected.join(loaded, "file_name", "left_semi"))

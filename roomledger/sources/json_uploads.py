@@ -13,10 +13,11 @@ import json
 import re
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -49,6 +50,9 @@ BAD_ELEMENT = "bad_element"
 #: Characters of file bodies that a worker holds parsed at once, or one longer body.
 PARSED_AT_ONCE = 1_000_000
 
+#: Bytes of file bodies that a worker is sent at once, or one longer body.
+SENT_AT_ONCE = 4_000_000
+
 _DIGITS = re.compile(r"[0-9]+")
 _INTEGER = re.compile(r"-?[0-9]+")
 _LONG_MAX = 2**63 - 1
@@ -163,6 +167,21 @@ def inspect_body(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"reason": [o["reason"] for o in out], "records": [o["records"] for o in out]})
 
 
+@contextmanager
+def few_bodies_at_once(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside send Python workers few file bodies at a time, whatever the number of files.
+
+    By default Spark sends thousands of rows at once, and here each row is a whole file.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(SENT_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def digest(body: Column) -> Column:
     """Content hash used to recognise a body re-sent under another name."""
     return F.sha2(body, 256)

@@ -270,3 +270,19 @@ def test_only_ledger_rows_of_the_given_files_are_joined(spark):
     files = spark.createDataFrame([("f7", "rooms"), ("f8", "rooms"), ("new", "rooms"), (None, None)], "file_name string, kind string")
     assert sorted(r.file_name for r in ingest.listed(ledger, files, "file_name").collect()) == ["f7", "f8"]
     assert [tuple(r) for r in ingest.listed(ledger, files, "kind", "file_name").collect()] == [("rooms", "f8")]
+
+
+def test_ingest_sends_workers_few_bodies_at_once(spark, scratch, monkeypatch):
+    @F.pandas_udf(json_uploads.INSPECT_TYPE)
+    def count_bodies(bodies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"reason": [str(len(bodies))] * len(bodies), "records": [None] * len(bodies)})
+
+    monkeypatch.setattr(json_uploads, "inspect_body", count_bodies)
+    # Made-up files of a million characters each.
+    files = spark.range(30).coalesce(1).selectExpr(
+        "concat('f', id) as file_name", "id as batch_id", "'rooms' as kind", "timestamp_seconds(id) as arrived_at",
+        "repeat('x', 1000000) as body",
+    )
+    ledger = ingest_files(spark, files, scratch, "run1")
+    assert ledger.count() == 30
+    assert ledger.agg(F.max(F.col("reason").cast("int"))).first()[0] <= 5
