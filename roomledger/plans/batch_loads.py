@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roomledger.config import run_folder
 from roomledger.operators.rules import room_flags, stored_rooms, stored_students, student_value_flags
-from roomledger.sources.json_uploads import inspect_files
+from roomledger.sources.json_uploads import few_bodies_at_once, inspect_files
 from roomledger.sources.tables import read_table
 
 
@@ -99,7 +99,8 @@ def load_batches(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
     a valid file of either kind. Returns ``batch_id, outcome, rooms, students, bad_rooms, bad_students``.
     """
     folder = run_folder(spark, "load_batches")
-    last_valid_files(files).write.parquet(f"{folder}/files")
+    with few_bodies_at_once(spark):
+        last_valid_files(files).write.parquet(f"{folder}/files")
     files = spark.read.parquet(f"{folder}/files")
     has = lambda kind: F.coalesce(F.bool_or((F.col("kind") == kind) & F.col("recs").isNotNull()), F.lit(False))
     batches = files.groupBy("batch_id").agg(

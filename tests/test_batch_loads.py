@@ -6,10 +6,12 @@ import json
 import random
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from roomledger.plans.batch_loads import batches_append, load_batches
+from roomledger.sources import json_uploads
 
 COLUMNS = "file_name string, batch_id long, kind string, arrived_at long, body string"
 
@@ -108,3 +110,19 @@ def test_no_files(spark, scratch):
 def test_whole_upload_table(spark):
     rows = batches_append(spark, data_dir("sf0.001")).collect()
     assert rows and all((r.outcome == "refused") == (r.bad_rooms + r.bad_students > 0) for r in rows)
+
+
+def test_workers_are_sent_few_bodies_at_once(spark, scratch, monkeypatch):
+    @F.pandas_udf(json_uploads.INSPECT_TYPE)
+    def as_many_rooms_as_bodies(bodies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"reason": [None] * len(bodies), "records": [[{"id": None}] * len(bodies)] * len(bodies)})
+
+    monkeypatch.setattr(json_uploads, "inspect_body", as_many_rooms_as_bodies)
+    # Made-up files of a million characters each, two for each batch.
+    files = spark.range(30).coalesce(1).selectExpr(
+        "concat('f', id) as file_name", "id div 2 as batch_id", "if(id % 2 = 0, 'rooms', 'students') as kind",
+        "timestamp_seconds(id) as arrived_at", "repeat('x', 1000000) as body",
+    )
+    found = load_batches(spark, files, scratch).collect()
+    assert len(found) == 15
+    assert max(r.rooms for r in found) <= 5
