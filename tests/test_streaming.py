@@ -88,6 +88,21 @@ def test_restart_and_replay_match_batch_run(spark, scratch):
     assert late_ids == [4, 6]
 
 
+def test_seen_events_are_kept_in_few_parts(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, landing, 0)
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(4 * cores))
+    try:
+        run_checkin_stream(read_checkin_files(spark, f"{landing}/*", 1), out)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(4 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(glob.glob(f"{out}/_checkpoint/state/0/[0-9]*")) == cores
+    assert stored_events(spark, out).count() == 3
+
+
 def test_late_split_rules(spark):
     events = unique_events(everything(spark))
     got = {(r["app"], str(r["day"])): (r["on_time"], r["late"], r["max_delay_s"]) for r in late_split(events).collect()}
